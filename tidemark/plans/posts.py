@@ -437,3 +437,297 @@ def superseded_landings(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("first_rows", F.lit(0)).alias("first_rows"),
                     F.coalesce("latest_rows", F.lit(0)).alias("latest_rows"),
                     F.coalesce("changed_posts", F.lit(0)).alias("changed_posts")))
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB) for the post queries, over a view per table.
+# Shared pieces: the raw zone, the clean projection and the enrichment rules.
+
+_LATEST_LANDINGS = """latest AS (
+  SELECT file_id, path FROM landed_files
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1)"""
+
+_ZONE = _LATEST_LANDINGS + """,
+zone AS (SELECT p.* FROM post_snapshots p JOIN latest l ON p.file_id = l.file_id
+         WHERE l.path LIKE '%.csv')"""
+
+_EDITED_NUMBER = ("CASE WHEN lower(edited) = 'true' THEN 1.0 WHEN lower(edited) = 'false' THEN 0.0 "
+                  "ELSE TRY_CAST(edited AS DOUBLE) END")
+
+
+def _clean_sql(src: str, name: str, edited: str = "mode") -> str:
+    """CTEs ``<name>_mode`` and ``<name>``: ``src`` cleaned."""
+    if edited == "mode":
+        mode = (f"{name}_mode AS (SELECT v FROM (SELECT {_EDITED_NUMBER} AS v FROM {src}) "
+                f"WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v ASC LIMIT 1),\n")
+        edited_expr = (f"CASE WHEN lower(edited) IN ('true', 'false') THEN lower(edited) = 'true' "
+                       f"ELSE coalesce((SELECT v FROM {name}_mode) <> 0, false) END")
+    else:
+        mode = ""
+        edited_expr = "CASE WHEN lower(edited) IN ('true', 'false') THEN lower(edited) = 'true' END"
+    return mode + f"""{name} AS (
+  SELECT id, coalesce(title, 'None') AS title, CAST(trunc(score) AS BIGINT) AS score,
+         CAST(trunc(num_comments) AS BIGINT) AS num_comments, coalesce(author, 'None') AS author,
+         make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS created_utc, url,
+         coalesce(over_18, false) AS over_18, {edited_expr} AS edited, spoiler, stickied,
+         community, time_filter, run_date, file_id, fetched_at
+  FROM {src})"""
+
+
+_CLEAN_COLUMNS_SQL = ("id, title, score, num_comments, author, created_utc, url, over_18, edited, "
+                      "spoiler, stickied, community, time_filter, run_date, file_id")
+
+_ENRICHED_SELECT = """
+  SELECT id, title, CAST(length(title) AS INTEGER) AS title_length,
+    CASE WHEN length(title) < 50 THEN 'short' WHEN length(title) < 100 THEN 'medium' ELSE 'long' END
+      AS title_length_category,
+    score, num_comments, author,
+    CASE WHEN author IN ('[deleted]', '[removed]', 'AutoModerator') THEN 'system' ELSE 'active' END
+      AS author_status,
+    created_utc, CAST(created_utc AS DATE) AS post_date, CAST(year(created_utc) AS INTEGER) AS post_year,
+    CAST(month(created_utc) AS INTEGER) AS post_month, CAST(day(created_utc) AS INTEGER) AS post_day,
+    CAST(hour(created_utc) AS INTEGER) AS post_hour,
+    CAST(dayofweek(created_utc) + 1 AS INTEGER) AS post_day_of_week, url,
+    CASE WHEN contains(url, 'i.redd.it') OR contains(url, 'imgur') THEN 'image'
+         WHEN contains(url, 'v.redd.it') OR contains(url, 'youtube') THEN 'video'
+         WHEN contains(url, 'reddit.com/r/') THEN 'text_post' ELSE 'external_link' END AS content_type,
+    over_18, edited, spoiler, stickied,
+    CASE WHEN score >= 1000 THEN 'viral' WHEN score >= 100 THEN 'popular'
+         WHEN score >= 10 THEN 'normal' ELSE 'low_engagement' END AS popularity_category,
+    CASE WHEN score > 0 THEN CAST((20000 * num_comments + score) // (2 * score) AS DOUBLE) / 10000
+         ELSE 0.0 END AS engagement_rate,
+    num_comments > 50 AS is_highly_commented, score < 100 AND num_comments > 50 AS is_controversial,
+    score > 1000 AS is_viral, community, file_id
+  FROM zclean"""
+
+_ENRICHED = "WITH " + _ZONE + ",\n" + _clean_sql("zone", "zclean") + ",\nenriched AS (" + _ENRICHED_SELECT + ")\n"
+
+_CURRENT = """cand AS (
+  SELECT p.*, l.landed_at FROM post_snapshots p JOIN landed_files l ON p.file_id = l.file_id
+  WHERE l.path LIKE '%.csv'),
+""" + _clean_sql("cand", "ccand", edited="null").replace(
+    "community, time_filter, run_date, file_id, fetched_at\n  FROM cand)",
+    "community, time_filter, run_date, file_id, fetched_at, landed_at\n  FROM cand)") + """,
+fetches AS (SELECT id, count(DISTINCT file_id) AS n_fetches FROM cand GROUP BY id),
+cur AS (
+  SELECT c.id, title, score, num_comments, author, created_utc, url, over_18, edited, spoiler,
+         stickied, community, run_date, fetched_at, file_id, n_fetches
+  FROM ccand c JOIN fetches f ON c.id = f.id
+  QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY fetched_at DESC, landed_at DESC,
+                                                        file_id DESC) = 1)
+"""
+
+CLEAN_RAW_POSTS_SQL = ("WITH " + _clean_sql("post_snapshots", "clean")
+                       + f"\nSELECT {_CLEAN_COLUMNS_SQL} FROM clean")
+
+APPEND_MANUAL_POSTS_SQL = CLEAN_RAW_POSTS_SQL
+
+CLEAN_THEN_DEDUPE_POSTS_SQL = ("WITH " + _clean_sql("post_snapshots", "clean") + f"""
+SELECT {_CLEAN_COLUMNS_SQL} FROM clean
+WHERE file_id IN (SELECT file_id FROM landed_files WHERE path LIKE '%.csv')
+QUALIFY row_number() OVER (PARTITION BY id, run_date ORDER BY fetched_at DESC, file_id DESC) = 1""")
+
+DESCRIBE_POST_NUMBERS_SQL = ("WITH " + _clean_sql("post_snapshots", "clean") + """
+SELECT 'count' AS summary, CAST(count(score) AS DOUBLE) AS score,
+       CAST(count(num_comments) AS DOUBLE) AS num_comments FROM clean
+UNION ALL SELECT 'mean', avg(score), avg(num_comments) FROM clean
+UNION ALL SELECT 'stddev', stddev_samp(score), stddev_samp(num_comments) FROM clean
+UNION ALL SELECT 'min', CAST(min(score) AS DOUBLE), CAST(min(num_comments) AS DOUBLE) FROM clean
+UNION ALL SELECT 'max', CAST(max(score) AS DOUBLE), CAST(max(num_comments) AS DOUBLE) FROM clean""")
+
+COMMUNITY_NUMERIC_AVERAGES_SQL = """
+SELECT community, avg(score) AS avg_score, avg(num_comments) AS avg_num_comments,
+       avg(created_utc) AS avg_created_utc
+FROM post_snapshots GROUP BY community"""
+
+POSTS_JOIN_REQUESTS_SQL = ("WITH " + _clean_sql("post_snapshots", "clean") + """
+SELECT c.community, c.id, c.run_date, c.time_filter, c.score, r.request_id,
+       r.time_filter AS request_filter, r.post_limit, r.enabled
+FROM clean c JOIN extract_requests r ON c.community = r.community""")
+
+REQUESTS_LEFT_JOIN_POST_COUNTS_SQL = """
+SELECT r.request_id, r.community, r.time_filter, r.post_limit, r.enabled, c.post_rows
+FROM extract_requests r
+LEFT JOIN (SELECT community, count(*) AS post_rows FROM post_snapshots GROUP BY community) c
+  ON r.community = c.community"""
+
+LATE_POST_ARRIVALS_SQL = """
+WITH lagged AS (
+  SELECT community, time_filter,
+         run_date - CAST(make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS DATE) AS lag
+  FROM post_snapshots WHERE created_utc IS NOT NULL)
+SELECT community, time_filter, count(*) AS rows, count(*) FILTER (WHERE lag > 7) AS late_rows,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY 1, 2"""
+
+TITLE_LENGTH_BAND_ROW_FUNCTION_SQL = ("WITH " + _clean_sql("post_snapshots", "clean") + """
+SELECT id, file_id, CAST(length(title) AS INTEGER) AS title_length,
+       CASE WHEN length(title) < 50 THEN 'short' WHEN length(title) < 100 THEN 'medium'
+            ELSE 'long' END AS band
+FROM clean""")
+
+ENGAGEMENT_RATE_VECTORIZED_SQL = ("WITH " + _clean_sql("post_snapshots", "clean") + """
+SELECT id, file_id,
+       CASE WHEN score > 0 THEN CAST((20000 * num_comments + score) // (2 * score) AS DOUBLE) / 10000
+            ELSE 0.0 END AS engagement_rate
+FROM clean""")
+
+SCORE_CENTERED_BY_COMMUNITY_SQL = ("WITH " + _clean_sql("post_snapshots", "clean") + """
+SELECT id, file_id, community, score,
+       score - avg(score) OVER (PARTITION BY community) AS centered_score
+FROM clean""")
+
+MERGE_SNAPSHOTS_INTO_CURRENT_POSTS_SQL = "WITH " + _CURRENT + "SELECT * FROM cur"
+
+AUTHOR_ACTIVITY_SUMMARY_SQL = "WITH " + _CURRENT + """
+SELECT author, count(*) AS posts, CAST(sum(score) AS BIGINT) AS total_score, max(score) AS max_score,
+       count(DISTINCT community) AS communities,
+       CASE WHEN author IN ('[deleted]', '[removed]', 'AutoModerator') THEN 'system'
+            ELSE 'active' END AS author_status
+FROM cur GROUP BY author"""
+
+AUTHOR_POST_IDS_SQL = "WITH " + _CURRENT + """
+SELECT author, list_sort(list(id)) AS post_ids, CAST(count(*) AS BIGINT) AS n_posts
+FROM cur GROUP BY author"""
+
+RANK_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
+SELECT id, score, CAST(rank() OVER (ORDER BY score DESC NULLS LAST) AS INTEGER) AS rank FROM cur"""
+
+DENSE_RANK_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
+SELECT id, score, CAST(dense_rank() OVER (ORDER BY score DESC NULLS LAST) AS INTEGER) AS dense_rank
+FROM cur"""
+
+TOP_K_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
+SELECT id, title, community, score FROM cur ORDER BY score DESC NULLS LAST, id ASC LIMIT 10"""
+
+TOP_POSTS_IN_PERIOD_SQL = "WITH " + _CURRENT + """
+SELECT community, CAST(rn AS INTEGER) AS rank, id, score, created_utc FROM (
+  SELECT *, row_number() OVER (PARTITION BY community ORDER BY score DESC NULLS LAST, id ASC) AS rn
+  FROM cur
+  WHERE created_utc > TIMESTAMP '2024-12-30 23:59:59' AND created_utc <= TIMESTAMP '2024-12-31 23:59:59')
+WHERE rn <= 100"""
+
+POST_SCORE_GROWTH_SQL = """
+WITH c AS (
+  SELECT p.id, p.fetched_at, p.file_id, CAST(trunc(p.score) AS BIGINT) AS score,
+         CAST(trunc(p.num_comments) AS BIGINT) AS nc
+  FROM post_snapshots p JOIN landed_files l ON p.file_id = l.file_id WHERE l.path LIKE '%.csv'),
+f AS (SELECT * FROM c QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY fetched_at ASC, file_id DESC, score DESC NULLS LAST) = 1),
+la AS (SELECT * FROM c QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY fetched_at DESC, file_id DESC, score DESC NULLS LAST) = 1),
+n AS (SELECT id, count(DISTINCT fetched_at) AS fetches FROM c GROUP BY id)
+SELECT n.id, n.fetches, f.fetched_at AS first_fetched_at, la.fetched_at AS last_fetched_at,
+       f.score AS first_score, la.score AS last_score, f.nc AS first_comments, la.nc AS last_comments,
+       la.score - f.score AS score_growth
+FROM n JOIN f ON n.id = f.id JOIN la ON n.id = la.id"""
+
+POSTS_QUALITY_REPORT_SQL = _ENRICHED + """,
+s AS (SELECT count(*) AS n, count(id) AS c_id, count(title) AS c_title, count(author) AS c_author,
+             count(created_utc) AS c_created FROM enriched)
+SELECT 'ColumnCount' AS rule, CAST(NULL AS VARCHAR) AS column_name, 28.0 AS observed, true AS passed FROM s
+UNION ALL SELECT 'RowCount', NULL, CAST(n AS DOUBLE), n > 0 FROM s
+UNION ALL SELECT 'IsComplete', 'id', CASE WHEN n = 0 THEN 1.0 ELSE c_id / n END,
+                 n = 0 OR c_id = n FROM s
+UNION ALL SELECT 'IsComplete', 'title', CASE WHEN n = 0 THEN 1.0 ELSE c_title / n END,
+                 n = 0 OR c_title = n FROM s
+UNION ALL SELECT 'IsComplete', 'author', CASE WHEN n = 0 THEN 1.0 ELSE c_author / n END,
+                 n = 0 OR c_author = n FROM s
+UNION ALL SELECT 'IsComplete', 'created_utc', CASE WHEN n = 0 THEN 1.0 ELSE c_created / n END,
+                 n = 0 OR c_created = n FROM s"""
+
+REPORT_VIRAL_POSTS_SQL = _ENRICHED + """
+SELECT title, score, num_comments, engagement_rate FROM enriched WHERE is_viral ORDER BY score DESC"""
+
+REPORT_BEST_HOUR_SQL = _ENRICHED + """
+SELECT post_hour, avg(score) AS avg_score FROM enriched GROUP BY post_hour
+ORDER BY avg_score DESC NULLS LAST"""
+
+REPORT_CONTENT_PERFORMANCE_SQL = _ENRICHED + """
+SELECT content_type, count(*) AS post_count, avg(score) AS avg_score,
+       avg(num_comments) AS avg_comments
+FROM enriched GROUP BY content_type"""
+
+REPORT_MONTHLY_TREND_SQL = _ENRICHED + """
+SELECT post_year, post_month, count(*) AS total_posts, avg(score) AS avg_score
+FROM enriched GROUP BY 1, 2 ORDER BY post_year ASC NULLS FIRST, post_month ASC NULLS FIRST"""
+
+HOURLY_POSTING_HEATMAP_SQL = _ENRICHED + """
+SELECT post_day_of_week, post_hour, count(*) AS posts, avg(score) AS avg_score,
+       avg(CASE WHEN popularity_category = 'viral' THEN 1.0 ELSE 0.0 END) AS viral_share
+FROM enriched GROUP BY 1, 2"""
+
+COMMUNITY_CONTENT_SCORE_PIVOT_SQL = _ENRICHED + """
+SELECT community, post_year,
+  CAST(sum(score) FILTER (WHERE content_type = 'image') AS BIGINT) AS image,
+  CAST(sum(score) FILTER (WHERE content_type = 'video') AS BIGINT) AS video,
+  CAST(sum(score) FILTER (WHERE content_type = 'text_post') AS BIGINT) AS text_post,
+  CAST(sum(score) FILTER (WHERE content_type = 'external_link') AS BIGINT) AS external_link
+FROM enriched GROUP BY 1, 2"""
+
+RAW_ZONE_FILE_AUDIT_SQL = """
+WITH per_file AS (SELECT file_id, count(*) AS rows, count(DISTINCT id) AS distinct_posts
+                  FROM post_snapshots GROUP BY file_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS rn
+           FROM landed_files)
+SELECT r.file_id, r.path, r.landed_at, r.path LIKE '%.csv' AS accepted, r.rn > 1 AS superseded,
+       coalesce(p.rows, 0) AS rows, coalesce(p.distinct_posts, 0) AS distinct_posts,
+       coalesce(p.rows, 0) = 0 AS empty
+FROM ranked r LEFT JOIN per_file p ON r.file_id = p.file_id"""
+
+SUPERSEDED_LANDINGS_SQL = """
+WITH ranked AS (
+  SELECT path, file_id,
+         row_number() OVER (PARTITION BY path ORDER BY landed_at ASC, file_id ASC) AS first_rn,
+         row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS last_rn,
+         count(*) OVER (PARTITION BY path) AS landings
+  FROM landed_files),
+pairs AS (
+  SELECT path, max(landings) AS landings, max(CASE WHEN first_rn = 1 THEN file_id END) AS first_file_id,
+         max(CASE WHEN last_rn = 1 THEN file_id END) AS latest_file_id
+  FROM ranked GROUP BY path HAVING max(landings) >= 2),
+rows AS (SELECT file_id, count(*) AS n FROM post_snapshots GROUP BY file_id),
+vals AS (SELECT DISTINCT file_id, id, score, num_comments FROM post_snapshots),
+changed AS (
+  SELECT p.path, count(*) AS changed_posts
+  FROM pairs p JOIN vals a ON a.file_id = p.first_file_id
+  JOIN vals b ON b.file_id = p.latest_file_id AND a.id = b.id
+  WHERE NOT (a.score IS NOT DISTINCT FROM b.score AND a.num_comments IS NOT DISTINCT FROM b.num_comments)
+  GROUP BY p.path)
+SELECT p.path, p.landings, p.first_file_id, p.latest_file_id, coalesce(r1.n, 0) AS first_rows,
+       coalesce(r2.n, 0) AS latest_rows, coalesce(c.changed_posts, 0) AS changed_posts
+FROM pairs p LEFT JOIN rows r1 ON r1.file_id = p.first_file_id
+LEFT JOIN rows r2 ON r2.file_id = p.latest_file_id LEFT JOIN changed c ON c.path = p.path"""
+
+POSTS_CSV_ROUND_TRIP_SQL = CLEAN_RAW_POSTS_SQL
+
+_DAILY_EXTRACTS = "WITH " + _ZONE + """,
+limits AS (
+  SELECT community, time_filter,
+         CASE WHEN count(*) FILTER (WHERE post_limit IS NULL) > 0 THEN NULL ELSE max(post_limit) END
+           AS post_limit
+  FROM extract_requests WHERE enabled GROUP BY 1, 2),
+extracts AS (SELECT DISTINCT * FROM zone),
+kept AS (
+  SELECT e.* FROM extracts e JOIN limits l ON e.community = l.community AND e.time_filter = l.time_filter
+  QUALIFY l.post_limit IS NULL OR row_number() OVER (
+    PARTITION BY e.community, e.time_filter, e.run_date ORDER BY e.score DESC NULLS LAST, e.id ASC)
+    <= l.post_limit),
+modes AS (
+  SELECT community, time_filter, run_date, v FROM (
+    SELECT community, time_filter, run_date, """ + _EDITED_NUMBER + """ AS v FROM kept)
+  WHERE v IS NOT NULL GROUP BY ALL
+  QUALIFY row_number() OVER (PARTITION BY community, time_filter, run_date
+                             ORDER BY count(*) DESC, v ASC) = 1)
+"""
+
+INGEST_DAILY_TOP_POSTS_SQL = _DAILY_EXTRACTS + """
+SELECT k.id, coalesce(k.title, 'None') AS title, CAST(trunc(k.score) AS BIGINT) AS score,
+       CAST(trunc(k.num_comments) AS BIGINT) AS num_comments, coalesce(k.author, 'None') AS author,
+       make_timestamp(CAST(trunc(k.created_utc * 1000000) AS BIGINT)) AS created_utc, k.url,
+       coalesce(k.over_18, false) AS over_18,
+       CASE WHEN lower(k.edited) IN ('true', 'false') THEN lower(k.edited) = 'true'
+            ELSE coalesce(m.v <> 0, false) END AS edited,
+       k.spoiler, k.stickied, k.community, k.time_filter, k.run_date
+FROM kept k LEFT JOIN modes m
+  ON k.community = m.community AND k.time_filter = m.time_filter AND k.run_date = m.run_date"""

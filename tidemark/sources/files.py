@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Options shared by CSV readers and writers of this library.
 CSV_DIALECT = {
@@ -63,11 +65,19 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
     return reader.csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = True) -> DataFrame:
     """Headed CSV with column types inferred from the content (an extra
-    pass over the data); empty fields read as NULL."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("escape", '"').option("multiLine", "true").csv(path))
+    pass over the data); empty fields read as NULL.  ``widen_integers``
+    returns every inferred integer column as bigint, so a column's type does
+    not depend on the size of the values in one export."""
+    df = (spark.read.option("header", "true").option("inferSchema", "true")
+          .option("escape", '"').option("multiLine", "true").csv(path))
+    if not widen_integers:
+        return df
+    narrow = (T.IntegerType, T.ShortType, T.ByteType)
+    return df.select(*[F.col(f"`{f.name}`").cast("bigint").alias(f.name)
+                       if isinstance(f.dataType, narrow) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
