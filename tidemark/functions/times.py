@@ -11,11 +11,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal of a naive wall-clock value (no zone involved)."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(1970, 1, 1))
+
 
 # Local-time text with optional milliseconds, as device logs write it.
 LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"
@@ -77,8 +82,8 @@ def within_local_range(ts: Column, lower: str, upper: str) -> Column:
     """``lower <= ts <= upper`` on local-time text bounds (hour 24 exclusive)."""
     lo, lo_inclusive = parse_bound(lower)
     hi, hi_inclusive = parse_bound(upper)
-    lo_c = F.lit(lo).cast("timestamp_ntz")
-    hi_c = F.lit(hi).cast("timestamp_ntz")
+    lo_c = ntz_literal(lo)
+    hi_c = ntz_literal(hi)
     low_ok = ts >= lo_c if lo_inclusive else ts > lo_c
     high_ok = ts <= hi_c if hi_inclusive else ts < hi_c
     return low_ok & high_ok

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import text_or
@@ -49,13 +49,27 @@ def edited_mode(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _mode_struct(counts, by)
 
 
+def edited_mode_over(by: Sequence[str]) -> Column:
+    """The ``edited`` mode of each ``by`` group as a window expression.
+
+    Useful when the rows are already clustered on ``by`` (for example by a
+    ranking window): both windows reuse that clustering, so no extra shuffle
+    or second pass over the input is needed.
+    """
+    v = edited_as_number(F.col("edited"))
+    count_same = F.count(F.lit(1)).over(Window.partitionBy(*by, v))
+    candidate = F.when(v.isNotNull(), F.struct((-count_same).alias("neg_count"), v.alias("v")))
+    return F.min(candidate).over(Window.partitionBy(*by))["v"]
+
+
 def clean_posts(raw: DataFrame, edited_policy: str = "mode", mode_by: Sequence[str] = (),
-                null_text: str | None = MISSING_TEXT) -> DataFrame:
+                null_text: str | None = MISSING_TEXT, mode_column: str | None = None) -> DataFrame:
     """Type and clean raw post rows; other columns pass through in place.
 
     ``edited_policy``: ``"mode"`` imputes non-boolean values from the mode of
-    the whole input (or of each ``mode_by`` group); ``"null"`` turns them
-    into NULL, for incremental runs where no batch-wide mode exists.
+    the whole input (or of each ``mode_by`` group, or the numeric mode held
+    in ``mode_column``); ``"null"`` turns them into NULL, for incremental
+    runs where no batch-wide mode exists.
     """
     edited = F.col("edited")
     keep_bool = F.when(edited_is_boolean(edited), F.lower(edited) == "true")
@@ -63,7 +77,9 @@ def clean_posts(raw: DataFrame, edited_policy: str = "mode", mode_by: Sequence[s
     if edited_policy == "null":
         edited_clean = keep_bool
     elif edited_policy == "mode":
-        if mode_by:
+        if mode_column:
+            mode_value = F.col(mode_column)
+        elif mode_by:
             modes = edited_mode(raw, mode_by).withColumnRenamed("mode", "_edited_mode")
             df = raw.join(modes, on=list(mode_by), how="left")
             mode_value = F.col("_edited_mode")

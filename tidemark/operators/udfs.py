@@ -11,14 +11,21 @@ in the same place, and tests check that both forms agree row by row.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.enrichment import ENGAGEMENT_DECIMALS, TITLE_LENGTH_BANDS, TITLE_LENGTH_DEFAULT
 
+# Ship this module's functions by value, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TITLE_BAND_TYPE = T.StructType([T.StructField("title_length", T.IntegerType()),
                                 T.StructField("band", T.StringType())])
 

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.cleaning import clean_posts
+from tidemark.operators.cleaning import clean_posts, edited_mode_over
 from tidemark.operators.enrichment import enrich_posts
 from tidemark.operators.quality import DEFAULT_RULES, observe_rules, report_from_observation
 from tidemark.operators.relational import bounded_broadcast, pick_per_key, top_n_per_group
@@ -84,14 +84,23 @@ def select_daily_top_posts(zone: DataFrame, requests: DataFrame) -> DataFrame:
     ranked = top_n_per_group(taken, list(EXTRACT_KEYS),
                              [F.col("score").desc_nulls_last(), F.col("id").asc()], None, "_pos")
     kept = ranked.where(F.col("post_limit").isNull() | (F.col("_pos") <= F.col("post_limit")))
-    cleaned = clean_posts(kept, mode_by=EXTRACT_KEYS)
+    with_mode = kept.withColumn("_edited_mode", edited_mode_over(EXTRACT_KEYS))
+    cleaned = clean_posts(with_mode, mode_column="_edited_mode")
     return cleaned.select(*POST_FIELDS, *EXTRACT_KEYS)
 
 
 def land_daily_csv(rows: DataFrame, out_root: str) -> None:
     """One headed CSV per (community, time_filter, run_date) folder; a rerun
-    replaces only the run dates it writes."""
-    clustered = rows.repartition(*EXTRACT_KEYS)
+    replaces only the run dates it writes.
+
+    Rows are range-clustered on the extract keys into a fixed number of
+    tasks (one per shuffle partition): each extract lands in exactly one
+    task, so it becomes one file, and the many small files are created in
+    parallel (a hash clustering would be merged into the ranking's shuffle
+    and then coalesced into few tasks for small days).
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = rows.repartitionByRange(tasks, *EXTRACT_KEYS)
     (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*EXTRACT_KEYS).options(**_csv_options()).csv(out_root))
 
@@ -138,7 +147,7 @@ def enrich_raw_zone(spark: SparkSession, raw: DataFrame, out_path: str,
     write_parquet(observed, out_path, mode="overwrite", partition_by=PARTITION_COLUMNS)
     report = report_from_observation(spark, obs, len(enriched.columns), rules)
     report.write.mode("overwrite").parquet(quality_path(out_path))
-    return spark.read.parquet(quality_path(out_path))
+    return report
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

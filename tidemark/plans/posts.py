@@ -28,7 +28,7 @@ from tidemark.operators.relational import (bounded_broadcast, describe_numbers,
                                            pivot_sum, top_n_per_group)
 from tidemark.operators.udfs import center_by_group, engagement_rate_batches, title_band_row
 from tidemark.schemas import CLEAN_POST_COLUMNS, CLEAN_POST_ROW_DDL, POST_FIELDS
-from tidemark.functions.times import epoch_seconds_to_utc
+from tidemark.functions.times import epoch_seconds_to_utc, ntz_literal
 from tidemark.session import use_utc
 from tidemark.sources.tables import read_table
 
@@ -267,8 +267,8 @@ def top_posts_in_period(spark: SparkSession, data_dir: str, period: str = "day",
     """Top n current posts per community created in the trailing period up to as_of."""
     ps, lf = load_posts(spark, data_dir)
     cur = current_posts(ps, lf)
-    end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.lit(as_of - dt.timedelta(days=PERIOD_DAYS[period])).cast("timestamp_ntz")
+    end = ntz_literal(as_of)
+    start = ntz_literal(as_of - dt.timedelta(days=PERIOD_DAYS[period]))
     window_rows = cur.where((F.col("created_utc") > start) & (F.col("created_utc") <= end))
     ranked = top_n_per_group(window_rows, ["community"],
                              [F.col("score").desc_nulls_last(), F.col("id").asc()], n)
@@ -713,12 +713,14 @@ kept AS (
   QUALIFY l.post_limit IS NULL OR row_number() OVER (
     PARTITION BY e.community, e.time_filter, e.run_date ORDER BY e.score DESC NULLS LAST, e.id ASC)
     <= l.post_limit),
-modes AS (
-  SELECT community, time_filter, run_date, v FROM (
+vcounts AS (
+  SELECT community, time_filter, run_date, v, count(*) AS n FROM (
     SELECT community, time_filter, run_date, """ + _EDITED_NUMBER + """ AS v FROM kept)
-  WHERE v IS NOT NULL GROUP BY ALL
+  WHERE v IS NOT NULL GROUP BY community, time_filter, run_date, v),
+modes AS (
+  SELECT community, time_filter, run_date, v FROM vcounts
   QUALIFY row_number() OVER (PARTITION BY community, time_filter, run_date
-                             ORDER BY count(*) DESC, v ASC) = 1)
+                             ORDER BY n DESC, v ASC) = 1)
 """
 
 INGEST_DAILY_TOP_POSTS_SQL = _DAILY_EXTRACTS + """
