@@ -4,7 +4,8 @@
 the rank of a row depends only on its value, so the work is done on the
 histogram of distinct values:
 
-1. ``counts``: rows per distinct value (a partial aggregate).
+1. ``counts``: rows per distinct value (a partial aggregate), written once
+   to the checkpoint folder because every later step reads it.
 2. Distinct values are cut into ordered buckets at approximate quantile
    boundaries; equal values always share a bucket.
 3. Per bucket, the number of rows and of distinct values (one small row per
@@ -24,13 +25,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def rank_by_value(df: DataFrame, value: str, descending: bool = True, dense: bool = False,
                   rank_name: str = "rank", buckets: int = 256,
                   relative_error: float = 0.001) -> DataFrame:
     """Add ``rank_name``: 1 + rows with a strictly better value (``dense``:
     1 + distinct better values).  NULLs come last."""
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    # The histogram feeds the quantile job, the offsets and the local ranks:
+    # materialize it once (it has one row per distinct value) so the input
+    # is aggregated once for it rather than three times.
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     non_null = counts.where(F.col(value).isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(non_null.approxQuantile(value, probs, relative_error))) if buckets > 1 else []

@@ -126,7 +126,7 @@ def ingest_daily_top_posts(spark: SparkSession, zone: DataFrame, requests: DataF
 
 def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.csv`` file under ``root``, recursively, as raw post rows."""
-    return read_csv(spark, root, RAW_POST_DDL, recursive=True, glob="*.csv")
+    return read_csv(spark, root, RAW_POST_DDL, recursive=True, glob="*.csv", check_header=True)
 
 
 def quality_path(out_path: str) -> str:

@@ -64,6 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rsplit("/", 1)[0]
     configured = sc.getConf().get("spark.checkpoint.dir")
     if configured:
+        sc.setCheckpointDir(configured)
         return configured
     local = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     sc.setCheckpointDir(local)

@@ -46,18 +46,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
 
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True,
              recursive: bool = False, glob: str | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, check_header: bool = False) -> DataFrame:
     """Headed CSV with a declared schema (no inference).
 
     ``keep_empty_text`` reads a quoted empty field as '' and only an
     unquoted empty field as NULL.  ``multiline`` allows line breaks inside
     quoted fields; it reads each file whole, so leave it off for large
-    files known to hold none.
+    files known to hold none.  ``check_header`` validates every file's
+    header against the schema's column names, so a file with other or
+    shifted columns fails the read instead of loading misplaced values.
     """
     reader = spark.read.schema(schema).options(**CSV_DIALECT)
     reader = reader.option("multiLine", "true" if multiline else "false").option("mode", "PERMISSIVE")
     if keep_empty_text:
         reader = reader.option("nullValue", _NEVER).option("emptyValue", "")
+    if check_header:
+        reader = reader.option("enforceSchema", "false")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if glob:

@@ -27,6 +27,7 @@ def landed_post_stream(spark: SparkSession, raw_root: str, max_files_per_trigger
     """A stream of raw post rows from every new ``*.csv`` file under ``raw_root``."""
     reader = (spark.readStream.schema(RAW_POST_DDL).options(**CSV_DIALECT)
               .option("nullValue", _NEVER).option("emptyValue", "")
+              .option("enforceSchema", "false")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
