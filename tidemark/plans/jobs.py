@@ -93,14 +93,14 @@ def land_daily_csv(rows: DataFrame, out_root: str) -> None:
     """One headed CSV per (community, time_filter, run_date) folder; a rerun
     replaces only the run dates it writes.
 
-    Rows are range-clustered on the extract keys into a fixed number of
+    Rows are clustered on a hash of the extract keys into a fixed number of
     tasks (one per shuffle partition): each extract lands in exactly one
     task, so it becomes one file, and the many small files are created in
-    parallel (a hash clustering would be merged into the ranking's shuffle
-    and then coalesced into few tasks for small days).
+    parallel.  Clustering on the keys themselves would be folded into the
+    ranking's shuffle and then coalesced into few tasks for small days.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = rows.repartitionByRange(tasks, *EXTRACT_KEYS)
+    clustered = rows.repartition(tasks, F.xxhash64(*EXTRACT_KEYS))
     (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*EXTRACT_KEYS).options(**_csv_options()).csv(out_root))
 
