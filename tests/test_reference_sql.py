@@ -23,7 +23,7 @@ CASES = [
         "device_events_for_device", "device_events_with_view", "drop_empty_device_events",
         "device_log_range_count", "unified_device_timeline", "device_clock_drift",
         "device_daily_event_counts", "dedup_device_events", "device_event_type_pivot",
-        "device_most_common_package", "device_log_error_rate")
+        "device_most_common_package", "device_log_error_rate", "device_sessions")
 ] + [
     (posts, n) for n in (
         "clean_raw_posts", "append_manual_posts", "clean_then_dedupe_posts",
@@ -35,7 +35,7 @@ CASES = [
         "top_posts_in_period", "post_score_growth", "posts_quality_report", "report_viral_posts",
         "report_best_hour", "report_content_performance", "report_monthly_trend",
         "hourly_posting_heatmap", "community_content_score_pivot", "raw_zone_file_audit",
-        "superseded_landings")
+        "superseded_landings", "missing_daily_extracts")
 ]
 
 

@@ -39,7 +39,7 @@ def test_grouped_centering_matches_window(spark):
     rows = [("red", 1), ("red", 3), ("red", 5), ("red", 7), ("red", 8), ("blue", 1), ("blue", 2),
             ("green", 9), ("green", None), ("grey", None)]
     df = spark.createDataFrame(rows, "community string, score bigint")
-    out = center_by_group(df, "community", "score", slices=3)
+    out = center_by_group(df, "community", "score", rows_per_call=2)
     native = df.withColumn("expected", F.col("score") - F.avg("score").over(Window.partitionBy("community")))
     joined = out.join(native, ["community", "score"]).collect()
     for r in joined:

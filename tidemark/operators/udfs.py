@@ -65,17 +65,21 @@ def engagement_rate_batches(num_comments: pd.Series, score: pd.Series) -> pd.Ser
     return _rounded_rate(num_comments.astype("Int64"), score.astype("Int64"))
 
 
-def center_by_group(df: DataFrame, group: str, value: str, slices: int = 16,
+def center_by_group(df: DataFrame, group: str, value: str, rows_per_call: int = 1_000_000,
                     out: str = "centered_score") -> DataFrame:
     """Subtract the group mean of ``value`` from every row in a pandas function.
 
-    The mean is a native partial aggregate.  Each group's rows are then cut
-    into ``slices`` hash slices, and each (group, slice) is one pandas call,
-    so a hot group never has to fit in one Python worker.
+    The mean and row count of each group are a native partial aggregate.
+    A group is then cut into ``ceil(rows / rows_per_call)`` hash slices and
+    each (group, slice) is one pandas call: small groups stay one call, and
+    a group holding a large share of all rows never has to fit one Python
+    worker.
     """
-    means = df.groupBy(group).agg(F.avg(value).alias("_group_mean"))
-    sliced = (df.join(means, on=group, how="left")
-              .withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(slices))))
+    stats = df.groupBy(group).agg(
+        F.avg(value).alias("_group_mean"),
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_call))).alias("_slices"))
+    sliced = (df.join(stats, on=group, how="left")
+              .withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices"))))
     schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
     names = list(df.columns)
 

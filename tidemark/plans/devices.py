@@ -148,6 +148,27 @@ def scan_device_event_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, DEVICE_EVENT_DDL, keep_empty_text=True)
 
 
+
+def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Usage sessions per device: distinct events whose UTC times follow each
+    other by less than ``gap_minutes`` form one session.  One row per session
+    with its first and last event time and its number of events.
+
+    Built on ``session_window``: each device's events are sorted once and
+    merged into sessions in a single pass (``MergingSessions``); repeated
+    uploads are removed before by a partial aggregate.  A device's events
+    share one task, which is the unit sessions are defined on.
+    """
+    e = events(spark, data_dir).dropDuplicates()
+    at = epoch_millis_to_utc(F.col("timestamp"))
+    rows = e.select("registration_id", at.alias("event_at"))
+    sessions = rows.groupBy("registration_id",
+                            F.session_window("event_at", f"{int(gap_minutes)} minutes").alias("s"))
+    return sessions.agg(F.min("event_at").alias("session_start"),
+                        F.max("event_at").alias("last_event_at"),
+                        F.count(F.lit(1)).alias("events")).drop("s")
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the device queries, over a view per table.
 
@@ -234,3 +255,16 @@ FROM device_log GROUP BY 1, 2
 """
 
 SCAN_DEVICE_EVENTS_CSV_SQL = "SELECT * FROM device_events"
+
+DEVICE_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_events),
+e AS (SELECT registration_id, make_timestamp("timestamp" * 1000) AS event_at FROM d),
+g AS (
+  SELECT *, CASE WHEN lag(event_at) OVER w IS NULL
+                   OR event_at - lag(event_at) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+  FROM e WINDOW w AS (PARTITION BY registration_id ORDER BY event_at)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY registration_id ORDER BY event_at
+                                        ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT registration_id, min(event_at) AS session_start, max(event_at) AS last_event_at,
+       count(*) AS events
+FROM s GROUP BY registration_id, sid"""

@@ -195,11 +195,12 @@ def engagement_rate_vectorized(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("engagement_rate"))
 
 
-def score_centered_by_community(spark: SparkSession, data_dir: str, slices: int = 16) -> DataFrame:
+def score_centered_by_community(spark: SparkSession, data_dir: str,
+                                rows_per_call: int = 1_000_000) -> DataFrame:
     """Score minus the community's mean score, computed in a pandas function."""
     ps, _ = load_posts(spark, data_dir)
     rows = clean_rows(ps).select("id", "file_id", "community", "score")
-    return center_by_group(rows, "community", "score", slices=slices)
+    return center_by_group(rows, "community", "score", rows_per_call=rows_per_call)
 
 
 # ------------------------------------------------------ current-post queries
@@ -439,6 +440,27 @@ def superseded_landings(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("changed_posts", F.lit(0)).alias("changed_posts")))
 
 
+
+def missing_daily_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the daily extracts: for each enabled (community, time_filter)
+    request, every run date between its first and last accepted landing that
+    has no accepted landing.  One row per missing (community, time_filter,
+    run_date); the calendar is generated per request, so its size follows
+    the number of requests and days, not the number of posts."""
+    use_utc(spark)
+    lf = read_table(spark, data_dir, "landed_files")
+    requests = read_table(spark, data_dir, "extract_requests")
+    wanted = requests.where(F.col("enabled")).select("community", "time_filter").distinct()
+    landed = (lf.where(accepted(F.col("path")))
+              .select("community", "time_filter", "run_date").distinct())
+    spans = (landed.join(wanted, ["community", "time_filter"], "left_semi")
+             .groupBy("community", "time_filter")
+             .agg(F.min("run_date").alias("first"), F.max("run_date").alias("last")))
+    calendar = spans.select("community", "time_filter",
+                            F.explode(F.sequence("first", "last")).alias("run_date"))
+    return calendar.join(landed, ["community", "time_filter", "run_date"], "left_anti")
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the post queries, over a view per table.
 # Shared pieces: the raw zone, the clean projection and the enrichment rules.
@@ -733,3 +755,18 @@ SELECT k.id, coalesce(k.title, 'None') AS title, CAST(trunc(k.score) AS BIGINT)
        k.spoiler, k.stickied, k.community, k.time_filter, k.run_date
 FROM kept k LEFT JOIN modes m
   ON k.community = m.community AND k.time_filter = m.time_filter AND k.run_date = m.run_date"""
+
+MISSING_DAILY_EXTRACTS_SQL = """
+WITH wanted AS (SELECT DISTINCT community, time_filter FROM extract_requests WHERE enabled),
+landed AS (SELECT DISTINCT community, time_filter, run_date FROM landed_files WHERE path LIKE '%.csv'),
+spans AS (
+  SELECT l.community, l.time_filter, min(run_date) AS first_day, max(run_date) AS last_day
+  FROM landed l JOIN wanted w ON l.community = w.community AND l.time_filter = w.time_filter
+  GROUP BY 1, 2),
+calendar AS (
+  SELECT community, time_filter, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE)
+    AS run_date
+  FROM spans)
+SELECT c.community, c.time_filter, c.run_date FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.community = c.community
+                  AND l.time_filter = c.time_filter AND l.run_date = c.run_date)"""
