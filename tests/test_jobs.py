@@ -29,12 +29,14 @@ def _dated_landings(lf, lo=None, hi=None):
     return lf
 
 
-def test_daily_ingest_matches_sql_and_rerun_adds_nothing(spark, sf001, scratch):
-    ps, lf = load_posts(spark, sf001)
-    requests = spark.read.parquet(f"{sf001}/extract_requests.parquet")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_daily_ingest_matches_sql_and_rerun_adds_nothing(spark, data_root, scratch, dataset):
+    path = os.path.join(data_root, dataset)
+    ps, lf = load_posts(spark, path)
+    requests = spark.read.parquet(f"{path}/extract_requests.parquet")
     out = f"{scratch}/daily"
     first = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf), requests, out)
-    assert_same_rows(first, duck(sf001), posts.INGEST_DAILY_TOP_POSTS_SQL)
+    assert_same_rows(first, duck(path), posts.INGEST_DAILY_TOP_POSTS_SQL)
     landed = first.count()
     again = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf), requests, out)
     assert again.count() == landed
@@ -45,7 +47,9 @@ def test_daily_ingest_matches_sql_and_rerun_adds_nothing(spark, sf001, scratch):
     assert files  # each extract folder holds its CSV
 
 
-def test_merge_batches_equal_single_merge_and_replay_is_noop(spark, sf001, scratch):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_merge_batches_equal_single_merge_and_replay_is_noop(spark, data_root, scratch, dataset):
+    sf001 = os.path.join(data_root, dataset)
     ps, lf = load_posts(spark, sf001)
     bounds = lf.select(F.unix_seconds("landed_at").alias("s")).approxQuantile("s", [0.3, 0.7], 0.0)
     table = f"{scratch}/current"

@@ -24,8 +24,8 @@ from tidemark.operators.cleaning import clean_posts
 from tidemark.operators.enrichment import SYSTEM_AUTHORS, enrich_posts
 from tidemark.operators.quality import evaluate_rules
 from tidemark.operators.ranking import rank_by_value
-from tidemark.operators.relational import (bounded_broadcast, describe_numbers, pick_per_key,
-                                           pivot_sum, top_n_per_group)
+from tidemark.operators.relational import (average_numeric, bounded_broadcast, describe_numbers,
+                                           pick_per_key, pivot_sum, top_n_per_group)
 from tidemark.operators.udfs import center_by_group, engagement_rate_batches, title_band_row
 from tidemark.schemas import CLEAN_POST_COLUMNS, CLEAN_POST_ROW_DDL, POST_FIELDS
 from tidemark.functions.times import epoch_seconds_to_utc, ntz_literal
@@ -130,10 +130,10 @@ def describe_post_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_numeric_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of every numeric measure of the raw rows per community."""
+    """Mean of every numeric measure of the raw rows per community (the
+    file key is an identifier, not a measure)."""
     ps, _ = load_posts(spark, data_dir)
-    measures = ("score", "num_comments", "created_utc")
-    return ps.groupBy("community").agg(*[F.avg(c).alias(f"avg_{c}") for c in measures])
+    return average_numeric(ps, ["community"], exclude=("file_id",))
 
 
 def posts_join_requests(spark: SparkSession, data_dir: str) -> DataFrame:
