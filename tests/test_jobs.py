@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, duck, spark_rows
 from tidemark.plans import jobs, posts, storage
 from tidemark.plans.posts import load_posts, raw_zone_rows
-from tidemark.schemas import CLEAN_POST_ROW_DDL, ENRICHED_COLUMNS, RAW_POST_DDL
+from tidemark.schemas import ENRICHED_COLUMNS, RAW_POST_DDL
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.streaming.ingest import run_ingest
 

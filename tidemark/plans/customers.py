@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import has_word, nth_part, split_keep_empty
 from tidemark.operators.relational import pick_per_key
-from tidemark.schemas import CUSTOMER_COLUMNS
 from tidemark.sources.files import read_csv_inferred
 from tidemark.sources.tables import read_table
 
@@ -147,9 +146,6 @@ def customer_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count_distinct("customer_id").alias("customers")))
 
 
-ALL_COLUMNS = CUSTOMER_COLUMNS
-
-
 def scan_customer_export(spark: SparkSession, path: str) -> DataFrame:
     """A headed customer CSV export with types inferred from its content.
 

@@ -30,7 +30,7 @@ from tidemark.plans.posts import CURRENT_COLUMNS, accepted
 from tidemark.schemas import (CLEAN_POST_DDL, ENRICHED_COLUMNS, PARTITION_COLUMNS, POST_FIELDS,
                               RAW_POST_DDL)
 from tidemark.session import checkpoint_root, use_utc
-from tidemark.sources.files import read_csv, read_csv_inferred, write_csv, write_parquet
+from tidemark.sources.files import CSV_DIALECT, read_csv, read_csv_inferred, write_parquet
 
 
 class UsageError(ValueError):
@@ -102,12 +102,7 @@ def land_daily_csv(rows: DataFrame, out_root: str) -> None:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = rows.repartition(tasks, F.xxhash64(*EXTRACT_KEYS))
     (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*EXTRACT_KEYS).options(**_csv_options()).csv(out_root))
-
-
-def _csv_options() -> dict:
-    from tidemark.sources.files import CSV_DIALECT
-    return {**CSV_DIALECT, "emptyValue": '""'}
+     .partitionBy(*EXTRACT_KEYS).options(**CSV_DIALECT).option("emptyValue", '""').csv(out_root))
 
 
 def read_landed_daily(spark: SparkSession, out_root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import jobs
-from tidemark.plans.posts import clean_rows, load_posts, raw_zone_rows
+from tidemark.plans.posts import clean_rows, enriched_rows, load_posts, raw_zone_rows
 from tidemark.schemas import CLEAN_POST_ROW_DDL
 from tidemark.session import work_dir
 from tidemark.sources.files import read_csv, read_orc, write_csv, write_orc
@@ -56,7 +56,6 @@ def register_posts_catalog_table(spark: SparkSession, data_dir: str) -> DataFram
 def posts_orc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows written as ORC and read back."""
     ps, lf = load_posts(spark, data_dir)
-    from tidemark.plans.posts import enriched_rows
     path = work_dir(spark, "orc")
     write_orc(enriched_rows(ps, lf, processed_at=dt.datetime.now(dt.timezone.utc)), path)
     return read_orc(spark, path)
