@@ -189,3 +189,13 @@ def test_convert_job_arguments_and_overwrite(spark, scratch):
         jobs.convert_csv_to_parquet(spark, [src, f"{scratch}/out"])
     _, again = jobs.convert_csv_to_parquet(spark, [src, f"{scratch}/out"], overwrite=True)
     assert again == 2
+
+
+def test_catalog_registration_never_drops_a_managed_table(spark, scratch):
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("tidemark_managed_guard")
+    try:
+        with pytest.raises(ValueError):
+            jobs.register_catalog_table(spark, "tidemark_managed_guard", f"{scratch}/nothing")
+        assert spark.table("tidemark_managed_guard").count() == 1
+    finally:
+        spark.sql("DROP TABLE IF EXISTS tidemark_managed_guard")

@@ -16,6 +16,7 @@ Every job takes its locations as arguments and writes only there.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -169,23 +170,35 @@ def restate_month(spark: SparkSession, raw: DataFrame, table_path: str, year: in
     stamp = processed_at or dt.datetime.now(dt.timezone.utc)
     enriched = enrich_posts(clean_posts(raw), processed_at=stamp)
     month_rows = enriched.where((F.col("post_year") == year) & (F.col("post_month") == month))
-    view = "tidemark_restate_rows"
-    table = "tidemark_restate_target"
+    suffix = uuid.uuid4().hex[:12]
+    view = f"tidemark_restate_rows_{suffix}"
+    table = f"tidemark_restate_target_{suffix}"
     month_rows.drop(*PARTITION_COLUMNS).createOrReplaceTempView(view)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # An external entry over the folder, made here and dropped below (the
+    # folder itself stays).
     spark.catalog.createTable(table, path=table_path, source="parquet")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     data_cols = ", ".join(f"`{c}`" for c in ENRICHED_COLUMNS if c not in PARTITION_COLUMNS)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (post_year={int(year)}, "
               f"post_month={int(month)}) SELECT {data_cols} FROM {view}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.dropTempView(view)
     return read_enriched(spark, table_path)
 
 
 def register_catalog_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Name the partitioned folder as a catalog table and register every
-    partition present; call ``refresh_partitions`` after later writes."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    partition present; call ``refresh_partitions`` after later writes.
+
+    An existing external entry of that name is re-pointed (only its catalog
+    entry is dropped); a managed table of that name is left alone and the
+    call fails, since dropping it would delete its data.
+    """
+    existing = [t for t in spark.catalog.listTables() if t.name == name and not t.isTemporary]
+    if existing:
+        if existing[0].tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {existing[0].tableType} table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     refresh_partitions(spark, name)
     return spark.table(name)
