@@ -70,3 +70,16 @@ def test_distributed_rank_all_null_and_single_value(spark):
     assert ranks == {"c": 1, "d": 1, "a": 3, "b": 3}
     dense = {r.id: r.dense for r in rank_by_value(df, "score", dense=True, rank_name="dense").collect()}
     assert dense == {"c": 1, "d": 1, "a": 2, "b": 2}
+
+
+def test_numbering_within_groups_matches_row_number(spark):
+    from tidemark.operators.relational import number_within_groups
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.choice([None, 1, 2, 3, 5, 8]), f"id{i:05d}")
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, score bigint, id string")
+    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    got = number_within_groups(df, ["g"], order)
+    assert got.count() == df.count()
+    assert got.exceptAll(want).count() == 0

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import checkpoint_root
+
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  values: Sequence[str], largest: bool = True,
@@ -42,17 +44,51 @@ def distinct_with_copies(df: DataFrame, name: str = "copies") -> DataFrame:
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                    n: int | None, rank_name: str = "rank") -> DataFrame:
+                    n: int | None, rank_name: str = "rank", split_groups: bool = False) -> DataFrame:
     """First ``n`` rows per group by ``order`` (all when ``n`` is None).
 
     With a limit, Spark plans a ``WindowGroupLimit`` before the shuffle, so
-    each task forwards at most ``n`` rows per group and a hot group stays small.
+    each task forwards at most ``n`` rows per group and a hot group stays
+    small.  Without a limit, ``split_groups`` numbers the rows with
+    ``number_within_groups`` so no group has to fit in one task.
     """
+    if n is None and split_groups:
+        return number_within_groups(df, group, order, rank_name)
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank_name, F.row_number().over(w))
     return ranked if n is None else ranked.where(F.col(rank_name) <= n)
 
 
+def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                         name: str = "rank") -> DataFrame:
+    """``row_number()`` per group by ``order``, without one task per group.
+
+    Rows are range-partitioned on (group, order), so a large group spans many
+    partitions in order.  The partition assignment is checkpointed, making it
+    the same for every branch below.  Each row's number is the count of its
+    group's rows in earlier partitions (a running sum over one small row per
+    (group, partition)) plus its position inside its partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group], *order)
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = tagged.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group],
+                            F.col("_part").alias("_o_part"),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order))
+    numbered = tagged.withColumn("_local", local)
+    cond = [numbered[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group]
+    cond.append(numbered["_part"] == offsets["_o_part"])
+    joined = numbered.join(offsets, cond, "inner")
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_part", "_local", "_offset", "_o_part", *[f"_g_{g}" for g in group]))
+
+
 def average_numeric(df: DataFrame, by: Sequence[str], exclude: Sequence[str] = (),
                     prefix: str = "avg_") -> DataFrame:
     """Mean of every numeric column per group (NULLs ignored)."""

@@ -272,7 +272,8 @@ def top_posts_in_period(spark: SparkSession, data_dir: str, period: str = "day",
     start = ntz_literal(as_of - dt.timedelta(days=PERIOD_DAYS[period]))
     window_rows = cur.where((F.col("created_utc") > start) & (F.col("created_utc") <= end))
     ranked = top_n_per_group(window_rows, ["community"],
-                             [F.col("score").desc_nulls_last(), F.col("id").asc()], n)
+                             [F.col("score").desc_nulls_last(), F.col("id").asc()], n,
+                             split_groups=True)
     return ranked.select("community", F.col("rank").cast("int").alias("rank"), "id", "score",
                          "created_utc")
 
