@@ -141,9 +141,9 @@ def posts_join_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ps, _ = load_posts(spark, data_dir)
     requests = read_table(spark, data_dir, "extract_requests")
     # The settings table is small configuration: broadcast it after a size check.
-    req = bounded_broadcast(requests.select("community", "request_id",
-                                      F.col("time_filter").alias("request_filter"),
-                                      "post_limit", "enabled"))
+    settings = (requests.select("community", "request_id", "time_filter", "post_limit", "enabled")
+                .withColumnsRenamed({"time_filter": "request_filter"}))
+    req = bounded_broadcast(settings)
     joined = clean_rows(ps).join(req, "community", "inner")
     return joined.select("community", "id", "run_date", "time_filter", "score",
                          "request_id", "request_filter", "post_limit", "enabled")
