@@ -44,6 +44,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.csv(path)
 
 
+def csv_read_options(keep_empty_text: bool = True, recursive: bool = False,
+                     glob: str | None = None, multiline: bool = True,
+                     check_header: bool = False) -> dict[str, str]:
+    """Reader options of the library's CSV dialect (see ``read_csv``); shared
+    by batch and streaming readers."""
+    options = dict(CSV_DIALECT, multiLine="true" if multiline else "false", mode="PERMISSIVE")
+    if keep_empty_text:
+        options.update(nullValue=_NEVER, emptyValue="")
+    if check_header:
+        options["enforceSchema"] = "false"
+    if recursive:
+        options["recursiveFileLookup"] = "true"
+    if glob:
+        options["pathGlobFilter"] = glob
+    return options
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True,
              recursive: bool = False, glob: str | None = None,
              multiline: bool = True, check_header: bool = False) -> DataFrame:
@@ -56,17 +73,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
     header against the schema's column names, so a file with other or
     shifted columns fails the read instead of loading misplaced values.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    reader = reader.option("multiLine", "true" if multiline else "false").option("mode", "PERMISSIVE")
-    if keep_empty_text:
-        reader = reader.option("nullValue", _NEVER).option("emptyValue", "")
-    if check_header:
-        reader = reader.option("enforceSchema", "false")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.csv(path)
+    options = csv_read_options(keep_empty_text, recursive, glob, multiline, check_header)
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = True) -> DataFrame:

@@ -18,17 +18,13 @@ from tidemark.operators.cleaning import clean_posts
 from tidemark.operators.enrichment import enrich_posts
 from tidemark.schemas import PARTITION_COLUMNS, RAW_POST_DDL
 from tidemark.session import use_utc
-from tidemark.sources.files import CSV_DIALECT
-
-_NEVER = "\u0000"
+from tidemark.sources.files import csv_read_options
 
 
 def landed_post_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw post rows from every new ``*.csv`` file under ``raw_root``."""
-    reader = (spark.readStream.schema(RAW_POST_DDL).options(**CSV_DIALECT)
-              .option("nullValue", _NEVER).option("emptyValue", "")
-              .option("enforceSchema", "false")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+    options = csv_read_options(recursive=True, glob="*.csv", check_header=True)
+    reader = spark.readStream.schema(RAW_POST_DDL).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(raw_root)
