@@ -199,3 +199,19 @@ def test_catalog_registration_never_drops_a_managed_table(spark, scratch):
         assert spark.table("tidemark_managed_guard").count() == 1
     finally:
         spark.sql("DROP TABLE IF EXISTS tidemark_managed_guard")
+
+
+def test_daily_run_for_one_date_replaces_only_that_date(spark, sf001, scratch):
+    ps, lf = load_posts(spark, sf001)
+    requests = spark.read.parquet(f"{sf001}/extract_requests.parquet")
+    out = f"{scratch}/daily"
+    everything = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf), requests, out)
+    per_day = {r.run_date: r["count"] for r in everything.groupBy("run_date").count().collect()}
+    day = max(per_day)
+    plan = jobs.select_daily_top_posts(
+        raw_zone_rows(ps, lf).where(F.col("run_date").isin([day])), requests)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "In(run_date" in plan or "EqualTo(run_date" in plan
+    again = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf), requests, out, run_dates=[day])
+    after = {r.run_date: r["count"] for r in again.groupBy("run_date").count().collect()}
+    assert after == per_day

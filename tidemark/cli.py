@@ -3,12 +3,13 @@
     python -m tidemark.cli convert <input-folder> <output-folder> [--overwrite]
     python -m tidemark.cli enrich <raw-root> <output-folder>
     python -m tidemark.cli stream <raw-root> <output-folder> <checkpoint-folder>
-    python -m tidemark.cli daily <tables-folder> <output-root>
+    python -m tidemark.cli daily <tables-folder> <output-root> [--run-date YYYY-MM-DD ...]
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from tidemark.plans import jobs
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily", help="land each requested extract's top posts as CSV")
     daily.add_argument("tables")
     daily.add_argument("output")
+    daily.add_argument("--run-date", action="append", type=dt.date.fromisoformat,
+                       help="land only this run date (repeatable); default: every run date")
     args = parser.parse_args(argv)
 
     if args.command == "convert" and len(args.paths) != 2:
@@ -52,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "daily":
         ps, lf = load_posts(spark, args.tables)
         rows = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf),
-                                           read_table(spark, args.tables, "extract_requests"), args.output)
+                                           read_table(spark, args.tables, "extract_requests"), args.output,
+                                           run_dates=args.run_date)
         print(f"Landed rows: {rows.count()}")
     return 0
 

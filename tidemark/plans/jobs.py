@@ -111,9 +111,14 @@ def read_landed_daily(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def ingest_daily_top_posts(spark: SparkSession, zone: DataFrame, requests: DataFrame,
-                           out_root: str) -> DataFrame:
-    """Select, clean and land the day's top posts; returns the landed rows."""
+                           out_root: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """Select, clean and land the top posts of each requested extract;
+    returns the landed rows.  ``run_dates`` limits the run to those days (a
+    daily run passes its own date; the filter reaches the snapshot scan);
+    by default every run date present is (re)landed."""
     use_utc(spark)
+    if run_dates is not None:
+        zone = zone.where(F.col("run_date").isin(list(run_dates)))
     land_daily_csv(select_daily_top_posts(zone, requests), out_root)
     return read_landed_daily(spark, out_root)
 
