@@ -83,3 +83,35 @@ def test_numbering_within_groups_matches_row_number(spark):
     got = number_within_groups(df, ["g"], order)
     assert got.count() == df.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_sessionize_matches_brute_force(spark):
+    import datetime as dt
+    from collections import defaultdict
+
+    from tidemark.operators.relational import sessionize
+    rng = random.Random(5)
+    base = dt.datetime(2025, 6, 1)
+    rows = [(rng.choice(["hot"] * 12 + ["a", "b", None]), base + dt.timedelta(minutes=rng.randint(0, 40000)))
+            for _ in range(4000)]
+    rows += [("edge", base), ("edge", base + dt.timedelta(minutes=30)),
+             ("edge", base + dt.timedelta(minutes=59))]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
+    got = (sessionize(df, "k", "t", 1800).groupBy("k", "session")
+           .agg(F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n")).drop("session"))
+    by_key = defaultdict(list)
+    for k, t in rows:
+        by_key[k].append(t)
+    want = []
+    for k, ts in by_key.items():
+        ts.sort()
+        start, count = ts[0], 1
+        for prev, cur in zip(ts, ts[1:]):
+            if (cur - prev).total_seconds() >= 1800:
+                want.append((k, start, prev, count))
+                start, count = cur, 0
+            count += 1
+        want.append((k, start, ts[-1], count))
+    assert sorted(tuple(r) for r in got.collect() if r.k is not None) == sorted(w for w in want if w[0] is not None)
+    assert sorted((r.s, r.n) for r in got.collect() if r.k is None) == sorted((w[1], w[3]) for w in want if w[0] is None)
+    assert sorted(r.n for r in got.where("k = 'edge'").collect()) == [1, 2]

@@ -132,3 +132,45 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     one small job over a table meant to be small (configuration, manifests)."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def sessionize(df: DataFrame, key: str, time_col: str, gap_seconds: int,
+               session_name: str = "session") -> DataFrame:
+    """Assign each row a session number per ``key``: rows whose times follow
+    each other (in time order) by less than ``gap_seconds`` share a session.
+
+    The rows are range-partitioned on (key, time), so one key with a large
+    share of all rows spans many partitions.  Sessions are numbered inside
+    each partition, then stitched across partition boundaries with one small
+    row per (key, partition): a partition's first session continues the
+    previous partition's last one when the gap between them is short.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    t = F.col(time_col)
+    ranged = df.repartitionByRange(parts, F.col(key), t)
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    in_part = Window.partitionBy(key, "_part").orderBy(time_col)
+    gap = F.unix_micros(t.cast("timestamp")) - F.unix_micros(F.lag(t).over(in_part).cast("timestamp"))
+    starts = F.when(F.lag(t).over(in_part).isNull() | (gap >= gap_seconds * 1_000_000), 1).otherwise(0)
+    local = (tagged.withColumn("_start", starts)
+             .withColumn("_local", F.sum("_start").over(in_part.rowsBetween(Window.unboundedPreceding, 0))))
+    bounds = local.groupBy(key, "_part").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
+                                            F.max("_local").alias("_n"))
+    by_part = Window.partitionBy(key).orderBy("_part")
+    prev_gap = (F.unix_micros(F.col("_first").cast("timestamp"))
+                - F.unix_micros(F.lag("_last").over(by_part).cast("timestamp")))
+    cont = F.when(F.lag("_last").over(by_part).isNotNull() & (prev_gap < gap_seconds * 1_000_000), 1).otherwise(0)
+    summary = bounds.withColumn("_cont", cont)
+    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(
+        F.col(key).alias("_k"), F.col("_part").alias("_p"), "_cont",
+        F.coalesce(F.sum(F.col("_n") - F.col("_cont")).over(before), F.lit(0)).alias("_before"))
+    joined = local.join(offsets, local[key].eqNullSafe(offsets["_k"]) & (local["_part"] == offsets["_p"]))
+    # Sessions started before this partition, plus the local number; when the
+    # partition's first session continues the previous one, all shift by one.
+    number = F.col("_before") + F.col("_local") - F.col("_cont")
+    return (joined.withColumn(session_name, number.cast("bigint"))
+            .drop("_part", "_start", "_local", "_k", "_p", "_cont", "_before"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import (DAY_FIRST_FORMAT, epoch_millis_to_utc, parse_local_time,
                                       shift, within_local_range)
-from tidemark.operators.relational import count_matching, distinct_with_copies, mode_per_key
+from tidemark.operators.relational import count_matching, distinct_with_copies, mode_per_key, sessionize
 from tidemark.schemas import DEVICE_EVENT_DDL
 from tidemark.session import use_utc
 from tidemark.sources.files import read_csv
@@ -154,19 +154,17 @@ def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     other by less than ``gap_minutes`` form one session.  One row per session
     with its first and last event time and its number of events.
 
-    Built on ``session_window``: each device's events are sorted once and
-    merged into sessions in a single pass (``MergingSessions``); repeated
-    uploads are removed before by a partial aggregate.  A device's events
-    share one task, which is the unit sessions are defined on.
+    Sessions are numbered with ``sessionize`` (range partitions on device and
+    time, stitched at partition boundaries), so a device that sends a large
+    share of all events is spread over many tasks; repeated uploads are
+    removed first by a partial aggregate.
     """
     e = events(spark, data_dir).dropDuplicates()
-    at = epoch_millis_to_utc(F.col("timestamp"))
-    rows = e.select("registration_id", at.alias("event_at"))
-    sessions = rows.groupBy("registration_id",
-                            F.session_window("event_at", f"{int(gap_minutes)} minutes").alias("s"))
-    return sessions.agg(F.min("event_at").alias("session_start"),
-                        F.max("event_at").alias("last_event_at"),
-                        F.count(F.lit(1)).alias("events")).drop("s")
+    rows = e.select("registration_id", epoch_millis_to_utc(F.col("timestamp")).alias("event_at"))
+    numbered = sessionize(rows, "registration_id", "event_at", gap_minutes * 60)
+    return numbered.groupBy("registration_id", "session").agg(
+        F.min("event_at").alias("session_start"), F.max("event_at").alias("last_event_at"),
+        F.count(F.lit(1)).alias("events")).drop("session")
 
 
 # ----------------------------------------------------------------------
