@@ -140,3 +140,21 @@ def test_epoch_conversion_is_zone_independent(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2024, 3, 5, 11, 0, 0)
+
+
+def test_quality_rules_on_empty_and_incomplete_tables(spark, scratch):
+    from tidemark.operators.quality import evaluate_rules, observe_rules, report_from_observation
+    empty = enrich_posts(clean_posts(raw_rows(spark, [dict()]).limit(0), edited_policy="null"))
+    report = {(r.rule, r.column_name): (r.observed, r.passed) for r in evaluate_rules(empty).collect()}
+    assert report[("RowCount", None)] == (0.0, False)
+    assert report[("ColumnCount", None)] == (28.0, True)
+    assert all(report[("IsComplete", c)] == (1.0, True) for c in ("id", "title", "author", "created_utc"))
+    observed, obs = observe_rules(empty)
+    observed.write.parquet(f"{scratch}/empty")
+    written = {(r.rule, r.column_name): (r.observed, r.passed)
+               for r in report_from_observation(spark, obs, len(empty.columns)).collect()}
+    assert written == report
+    rows = enrich_posts(clean_posts(raw_rows(spark, [dict(id=None), dict(id="b")])))
+    half = {(r.rule, r.column_name): (r.observed, r.passed) for r in evaluate_rules(rows).collect()}
+    assert half[("IsComplete", "id")] == (0.5, False)
+    assert half[("IsComplete", "author")] == (1.0, True)
