@@ -27,7 +27,7 @@ from tidemark.operators.cleaning import clean_posts, edited_mode_over
 from tidemark.operators.enrichment import enrich_posts
 from tidemark.operators.quality import DEFAULT_RULES, observe_rules, report_from_observation
 from tidemark.operators.relational import bounded_broadcast, pick_per_key, top_n_per_group
-from tidemark.plans.posts import CURRENT_COLUMNS, accepted
+from tidemark.plans.posts import CURRENT_COLUMNS, MAX_BROADCAST_FILES, accepted
 from tidemark.schemas import (CLEAN_POST_DDL, ENRICHED_COLUMNS, PARTITION_COLUMNS, POST_FIELDS,
                               RAW_POST_DDL)
 from tidemark.session import checkpoint_root, use_utc
@@ -265,7 +265,7 @@ def merge_batch(spark: SparkSession, table_path: str, snapshots: DataFrame,
     log = _read_or_none(spark, _merge_log(table_path))
     if log is not None:
         files = files.join(log.select("file_id"), "file_id", "left_anti")
-    batch = snapshots.join(files, "file_id", "inner")
+    batch = snapshots.join(bounded_broadcast(files, MAX_BROADCAST_FILES), "file_id", "inner")
     new_files = batch.select("file_id").distinct()
     new_files = new_files.checkpoint()
     if new_files.isEmpty():

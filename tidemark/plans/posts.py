@@ -50,16 +50,27 @@ def latest_landing_ids(landed_files: DataFrame) -> DataFrame:
     return latest.select("path", F.col("last.file_id").alias("file_id"))
 
 
+# The landing manifest grows with the number of files, not of rows: up to
+# this many file ids are broadcast to filter the snapshot rows in place
+# (about 100 MB of hash table); a larger manifest falls back to a shuffle join.
+MAX_BROADCAST_FILES = 2_000_000
+
+
 def raw_zone_rows(post_snapshots: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Snapshot rows of the latest landing of every accepted path, repeats kept."""
     current = latest_landing_ids(landed_files).where(accepted(F.col("path"))).select("file_id")
-    return post_snapshots.join(current, "file_id", "left_semi")
+    return post_snapshots.join(bounded_broadcast(current, MAX_BROADCAST_FILES), "file_id", "left_semi")
+
+
+def accepted_files(landed_files: DataFrame, *columns: str) -> DataFrame:
+    """file_id (and ``columns``) of every accepted landing, broadcast when bounded."""
+    files = landed_files.where(accepted(F.col("path"))).select("file_id", *columns)
+    return bounded_broadcast(files, MAX_BROADCAST_FILES)
 
 
 def accepted_candidates(post_snapshots: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Snapshot rows of every accepted landing (re-landings included), with landed_at."""
-    files = landed_files.where(accepted(F.col("path"))).select("file_id", "landed_at")
-    return post_snapshots.join(files, "file_id", "inner")
+    return post_snapshots.join(accepted_files(landed_files, "landed_at"), "file_id", "inner")
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -116,8 +127,7 @@ def clean_then_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     (fetched_at, then file_id) of the day."""
     ps, lf = load_posts(spark, data_dir)
     clean = clean_posts(ps)
-    files = lf.where(accepted(F.col("path"))).select("file_id")
-    kept = clean.join(files, "file_id", "left_semi")
+    kept = clean.join(accepted_files(lf), "file_id", "left_semi")
     values = [c for c in CLEAN_POST_COLUMNS if c not in ("id", "run_date")]
     picked = pick_per_key(kept, ["id", "run_date"], [F.col("fetched_at"), F.col("file_id")], values)
     return picked.select(*CLEAN_POST_COLUMNS)
@@ -281,8 +291,7 @@ def top_posts_in_period(spark: SparkSession, data_dir: str, period: str = "day",
 def post_score_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post, raw score and comments at the first and last accepted fetch."""
     ps, lf = load_posts(spark, data_dir)
-    files = lf.where(accepted(F.col("path"))).select("file_id")
-    rows = ps.join(files, "file_id", "left_semi").select(
+    rows = ps.join(accepted_files(lf), "file_id", "left_semi").select(
         "id", "fetched_at", "file_id",
         F.col("score").try_cast("bigint").alias("score"),
         F.col("num_comments").try_cast("bigint").alias("num_comments"))
