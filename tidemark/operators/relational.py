@@ -126,11 +126,16 @@ def count_matching(df: DataFrame, keys: Sequence[str], cases: Sequence[tuple[str
                                    for name, cond in cases])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else
-    ``df`` unchanged so the join falls back to a shuffle join.  The count is
-    one small job over a table meant to be small (configuration, manifests)."""
-    n = df.limit(max_rows + 1).count()
+    ``df`` unchanged so the join falls back to a shuffle join.
+
+    The check is one small counting job.  ``bound_by`` counts a table that
+    ``df`` cannot outgrow instead (for example the stored manifest that
+    ``df`` filters or aggregates), which needs no shuffle to count."""
+    source = df if bound_by is None else bound_by
+    n = source.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -265,7 +265,8 @@ def merge_batch(spark: SparkSession, table_path: str, snapshots: DataFrame,
     log = _read_or_none(spark, _merge_log(table_path))
     if log is not None:
         files = files.join(log.select("file_id"), "file_id", "left_anti")
-    batch = snapshots.join(bounded_broadcast(files, MAX_BROADCAST_FILES), "file_id", "inner")
+    batch = snapshots.join(bounded_broadcast(files, MAX_BROADCAST_FILES, bound_by=landed_files),
+                           "file_id", "inner")
     new_files = batch.select("file_id").distinct()
     new_files = new_files.checkpoint()
     if new_files.isEmpty():

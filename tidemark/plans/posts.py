@@ -59,13 +59,15 @@ MAX_BROADCAST_FILES = 2_000_000
 def raw_zone_rows(post_snapshots: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Snapshot rows of the latest landing of every accepted path, repeats kept."""
     current = latest_landing_ids(landed_files).where(accepted(F.col("path"))).select("file_id")
-    return post_snapshots.join(bounded_broadcast(current, MAX_BROADCAST_FILES), "file_id", "left_semi")
+    # At most one file id per landing: the manifest's row count bounds it.
+    small = bounded_broadcast(current, MAX_BROADCAST_FILES, bound_by=landed_files)
+    return post_snapshots.join(small, "file_id", "left_semi")
 
 
 def accepted_files(landed_files: DataFrame, *columns: str) -> DataFrame:
     """file_id (and ``columns``) of every accepted landing, broadcast when bounded."""
     files = landed_files.where(accepted(F.col("path"))).select("file_id", *columns)
-    return bounded_broadcast(files, MAX_BROADCAST_FILES)
+    return bounded_broadcast(files, MAX_BROADCAST_FILES, bound_by=landed_files)
 
 
 def accepted_candidates(post_snapshots: DataFrame, landed_files: DataFrame) -> DataFrame:
