@@ -473,6 +473,23 @@ def missing_daily_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(landed, ["community", "time_filter", "run_date"], "left_anti")
 
 
+
+def landing_latency_by_community(spark: SparkSession, data_dir: str, late_hours: float = 24.0) -> DataFrame:
+    """How long after its run date each accepted extract file lands, per
+    community and time filter: landings, mean and worst delay in hours after
+    the end of the run date (UTC), and landings later than ``late_hours``."""
+    use_utc(spark)
+    lf = read_table(spark, data_dir, "landed_files").where(accepted(F.col("path")))
+    day_end = F.to_timestamp(F.date_add("run_date", 1))
+    hours = (F.unix_micros("landed_at") - F.unix_micros(day_end)) / F.lit(3_600_000_000)
+    delays = lf.select("community", "time_filter", hours.alias("hours"))
+    return delays.groupBy("community", "time_filter").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.avg("hours").alias("mean_hours"),
+        F.max("hours").alias("max_hours"),
+        F.count_if(F.col("hours") > late_hours).alias("late_landings"))
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the post queries, over a view per table.
 # Shared pieces: the raw zone, the clean projection and the enrichment rules.
@@ -782,3 +799,12 @@ calendar AS (
 SELECT c.community, c.time_filter, c.run_date FROM calendar c
 WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.community = c.community
                   AND l.time_filter = c.time_filter AND l.run_date = c.run_date)"""
+
+LANDING_LATENCY_BY_COMMUNITY_SQL = """
+WITH d AS (
+  SELECT community, time_filter,
+         (epoch_us(landed_at) - epoch_us(CAST(run_date + 1 AS TIMESTAMP))) / 3600000000.0 AS hours
+  FROM landed_files WHERE path LIKE '%.csv')
+SELECT community, time_filter, count(*) AS landings, avg(hours) AS mean_hours,
+       max(hours) AS max_hours, count(*) FILTER (WHERE hours > 24) AS late_landings
+FROM d GROUP BY 1, 2"""
