@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import clean_posts, edited_mode_over
@@ -78,11 +78,18 @@ def request_limits(requests: DataFrame) -> DataFrame:
 
 
 def select_daily_top_posts(zone: DataFrame, requests: DataFrame) -> DataFrame:
-    """Top posts of every requested extract, cleaned (edited mode per extract)."""
-    extracts = zone.dropDuplicates()
+    """Top posts of every requested extract, cleaned (edited mode per extract).
+
+    The zone is clustered once on the extract keys; removing exact repeats,
+    ranking and the per-extract edited mode are windows on that clustering,
+    so the rows are shuffled once before the landing.
+    """
     limits = bounded_broadcast(request_limits(requests))
-    taken = extracts.join(limits, ["community", "time_filter"], "inner")
-    ranked = top_n_per_group(taken, list(EXTRACT_KEYS),
+    taken = zone.join(limits, ["community", "time_filter"], "inner").repartition(*EXTRACT_KEYS)
+    copies = Window.partitionBy(*EXTRACT_KEYS, *[c for c in zone.columns if c not in EXTRACT_KEYS])
+    extracts = (taken.withColumn("_copy", F.row_number().over(copies.orderBy("id")))
+                .where(F.col("_copy") == 1).drop("_copy"))
+    ranked = top_n_per_group(extracts, list(EXTRACT_KEYS),
                              [F.col("score").desc_nulls_last(), F.col("id").asc()], None, "_pos")
     kept = ranked.where(F.col("post_limit").isNull() | (F.col("_pos") <= F.col("post_limit")))
     with_mode = kept.withColumn("_edited_mode", edited_mode_over(EXTRACT_KEYS))
