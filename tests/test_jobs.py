@@ -215,3 +215,16 @@ def test_daily_run_for_one_date_replaces_only_that_date(spark, sf001, scratch):
     again = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf), requests, out, run_dates=[day])
     after = {r.run_date: r["count"] for r in again.groupBy("run_date").count().collect()}
     assert after == per_day
+
+
+def test_merge_recovers_from_a_version_written_without_log_entry(spark, sf001, scratch):
+    ps, lf = load_posts(spark, sf001)
+    cut = lf.select(F.unix_seconds("landed_at").alias("s")).approxQuantile("s", [0.5], 0.0)[0]
+    table = f"{scratch}/current"
+    assert jobs.merge_batch(spark, table, ps, _dated_landings(lf, None, cut)) == 0
+    # A run that died after writing its version folder but before logging it.
+    jobs.read_current_posts(spark, table).limit(5).write.parquet(f"{table}/version=1")
+    assert jobs.current_version(spark, table) == 0
+    assert jobs.merge_batch(spark, table, ps, _dated_landings(lf, cut, None)) == 1
+    assert_same_rows(jobs.read_current_posts(spark, table), duck(sf001),
+                     posts.MERGE_SNAPSHOTS_INTO_CURRENT_POSTS_SQL)
