@@ -35,7 +35,8 @@ CASES = [
         "top_posts_in_period", "post_score_growth", "posts_quality_report", "report_viral_posts",
         "report_best_hour", "report_content_performance", "report_monthly_trend",
         "hourly_posting_heatmap", "community_content_score_pivot", "raw_zone_file_audit",
-        "superseded_landings", "missing_daily_extracts", "landing_latency_by_community")
+        "superseded_landings", "missing_daily_extracts", "landing_latency_by_community",
+        "score_velocity_by_day")
 ]
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import epoch_seconds_to_utc, ntz_literal
@@ -490,6 +490,37 @@ def landing_latency_by_community(spark: SparkSession, data_dir: str, late_hours:
         F.count_if(F.col("hours") > late_hours).alias("late_landings"))
 
 
+
+def score_velocity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest-rising post per community and run date.
+
+    Each post's accepted fetches (one value per file) are ordered by fetch
+    time; between consecutive fetches at different times the raw score gain
+    per hour is measured and credited to the later fetch's community and run
+    date.  Per (community, run_date): the post with the highest gain per hour
+    (ties: smallest id), that rate, and how many gains were measured.  The
+    per-post window holds one post's fetches; the per-day pick is a partial
+    aggregate.
+    """
+    ps, lf = load_posts(spark, data_dir)
+    fetches = (ps.join(accepted_files(lf), "file_id", "left_semi")
+               .select("id", "file_id", "fetched_at", "score", "community", "run_date")
+               .dropDuplicates(["id", "file_id"]))
+    w = Window.partitionBy("id").orderBy("fetched_at", "file_id")
+    prev_at, prev_score = F.lag("fetched_at").over(w), F.lag("score").over(w)
+    hours = (F.unix_micros("fetched_at") - F.unix_micros(prev_at)) / F.lit(3_600_000_000)
+    gains = (fetches.select("community", "run_date", "id", "fetched_at", "score",
+                            prev_at.alias("prev_at"), prev_score.alias("prev_score"),
+                            ((F.col("score") - prev_score) / hours).alias("rate"))
+             .where(F.col("prev_at").isNotNull() & (F.col("fetched_at") > F.col("prev_at"))
+                    & F.col("score").isNotNull() & F.col("prev_score").isNotNull()))
+    best = gains.groupBy("community", "run_date").agg(
+        F.min(F.struct((-F.col("rate")).alias("neg_rate"), F.col("id"))).alias("b"),
+        F.count(F.lit(1)).alias("pairs"))
+    return best.select("community", "run_date", F.col("b.id").alias("id"),
+                       (-F.col("b.neg_rate")).alias("score_per_hour"), "pairs")
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the post queries, over a view per table.
 # Shared pieces: the raw zone, the clean projection and the enrichment rules.
@@ -808,3 +839,25 @@ WITH d AS (
 SELECT community, time_filter, count(*) AS landings, avg(hours) AS mean_hours,
        max(hours) AS max_hours, count(*) FILTER (WHERE hours > 24) AS late_landings
 FROM d GROUP BY 1, 2"""
+
+SCORE_VELOCITY_BY_DAY_SQL = """
+WITH c AS (
+  SELECT p.id, p.file_id, any_value(p.fetched_at) AS fetched_at, any_value(p.score) AS score,
+         any_value(p.community) AS community, any_value(p.run_date) AS run_date
+  FROM post_snapshots p JOIN landed_files l ON p.file_id = l.file_id
+  WHERE l.path LIKE '%.csv' GROUP BY p.id, p.file_id),
+pairs AS (
+  SELECT id, community, run_date, fetched_at, score,
+         lag(score) OVER w AS prev_score, lag(fetched_at) OVER w AS prev_at
+  FROM c WINDOW w AS (PARTITION BY id ORDER BY fetched_at, file_id)),
+v AS (
+  SELECT community, run_date, id,
+         (score - prev_score)
+           / (CAST(epoch_us(fetched_at) - epoch_us(prev_at) AS DOUBLE) / CAST(3600000000 AS DOUBLE)) AS rate
+  FROM pairs
+  WHERE prev_at IS NOT NULL AND fetched_at > prev_at AND score IS NOT NULL AND prev_score IS NOT NULL)
+SELECT community, run_date, id, rate AS score_per_hour, n AS pairs FROM (
+  SELECT *, count(*) OVER (PARTITION BY community, run_date) AS n,
+         row_number() OVER (PARTITION BY community, run_date ORDER BY rate DESC, id ASC) AS rn
+  FROM v)
+WHERE rn = 1"""
