@@ -158,3 +158,14 @@ def test_quality_rules_on_empty_and_incomplete_tables(spark, scratch):
     half = {(r.rule, r.column_name): (r.observed, r.passed) for r in evaluate_rules(rows).collect()}
     assert half[("IsComplete", "id")] == (0.5, False)
     assert half[("IsComplete", "author")] == (1.0, True)
+
+
+def test_text_helpers_treat_separators_literally(spark):
+    from tidemark.functions.text import has_word, nth_part, split_keep_empty
+    df = spark.createDataFrame([("a.b..c", "x|y"), (" lead", "Group, Inc"), (None, None)], "s string, t string")
+    out = df.select(split_keep_empty(F.col("s"), ".").alias("parts"), nth_part(F.col("s"), " ", 0).alias("first"),
+                    split_keep_empty(F.col("t"), "|").alias("bars"), has_word(F.col("t"), "Group").alias("w"))
+    rows = out.collect()
+    assert rows[0].parts == ["a", "b", "", "c"] and rows[0].bars == ["x", "y"]
+    assert rows[1].first == "" and rows[1].w is False
+    assert rows[2].parts is None and rows[2].w is None
