@@ -77,12 +77,17 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = True,
+                      sampling_ratio: float = 1.0) -> DataFrame:
     """Headed CSV with column types inferred from the content (an extra
     pass over the data); empty fields read as NULL.  ``widen_integers``
     returns every inferred integer column as bigint, so a column's type does
-    not depend on the size of the values in one export."""
+    not depend on the size of the values in one export.  ``sampling_ratio``
+    below 1 infers from a sample, which is faster on large inputs but can
+    miss a rare value that would widen a column; declare a schema instead
+    when the input is large and its columns are known."""
     df = (spark.read.option("header", "true").option("inferSchema", "true")
+          .option("samplingRatio", str(sampling_ratio))
           .option("escape", '"').option("multiLine", "true").csv(path))
     if not widen_integers:
         return df
