@@ -8,6 +8,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
 from tidemark.plans import customers, devices, posts
@@ -112,3 +113,11 @@ def test_age_days_with_fixed_reference_date(spark, path):
     rows = customers.subscription_age_days(spark, path, as_of=as_of).collect()
     for r in rows:
         assert r.age_days == (None if r.subscription_date is None else (as_of - r.subscription_date).days)
+
+
+def test_remote_listing_filter_and_positions(spark, path):
+    week = posts.remote_top_listing(spark, path, time_filter="week")
+    assert {r.time_filter for r in week.select("time_filter").distinct().collect()} <= {"week"}
+    per_extract = week.groupBy("community", "time_filter", "run_date").agg(
+        F.count(F.lit(1)).alias("n"), F.max("position").alias("last"), F.min("position").alias("first"))
+    assert per_extract.where("n <> last OR first <> 1").count() == 0
