@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.quality_model import fit_quality
@@ -63,3 +64,10 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", text_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document; fold 1 is held out from the training."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = score_texts(read_documents(spark, data_dir), model, F.coalesce(fold() != 1, F.lit(True)))
+    return scored.withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))
