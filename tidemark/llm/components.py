@@ -1,0 +1,32 @@
+"""Connected groups of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.llm.tables import stored
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """(node, group) for every node of ``links`` (a, b); the group is its least node.
+
+    In each round a node takes the least group among itself and its neighbours
+    and then its group's own group, so long chains shorten by half.  Only tables
+    of nodes and links move, and a node with many links is reduced in each task
+    before the exchange.
+    """
+    both = stored(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
+                  .union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
+    groups = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("group")), "groups")
+    while True:
+        offers = (both.join(groups.select(F.col("node").alias("other"), "group"), "other")
+                  .select("node", "group").union(groups))
+        nearer = offers.groupBy("node").agg(F.min("group").alias("near"))
+        jumped = (nearer.join(groups.select(F.col("node").alias("near"), F.col("group").alias("far")), "near")
+                  .select("node", F.least("near", "far").alias("group")))
+        after = stored(jumped, "groups")
+        changed = after.join(groups.withColumnRenamed("group", "old"), "node").filter(F.col("group") != F.col("old"))
+        if changed.isEmpty():
+            return after
+        groups = after

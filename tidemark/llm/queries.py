@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.contamination import mark_contaminated
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.quality_model import fit_quality
 from tidemark.llm.shards import shard_by_bytes, text_bytes
 from tidemark.llm.tables import read_documents
@@ -71,3 +73,19 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scored = score_texts(read_documents(spark, data_dir), model, F.coalesce(fold() != 1, F.lit(True)))
     return scored.withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group, group size and least document of every document."""
+    grouped = group_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "copy_group")
+    groups = grouped.groupBy("copy_group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    alone = F.col("copy_group").isNull()
+    return (grouped.join(groups, "copy_group", "left")
+            .select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
+                    F.when(alone, 1).otherwise(F.col("group_size")).alias("group_size")))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items: a row for each document and item."""
+    marked = mark_contaminated(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return marked.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")

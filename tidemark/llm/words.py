@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 WHITE = b" \t\n\x0b\x0c\r"
@@ -95,9 +96,10 @@ def find_words(data: np.ndarray, bounds: np.ndarray, alphabet: Alphabet) -> Word
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 
 
-def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def chunks(texts: pa.Array, most: int = CHUNK_BYTES, lower: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of whole texts as (bytes, bounds), each run of about ``most`` bytes
-    or one longer text.  NULL is an empty text."""
+    or one longer text.  NULL is an empty text.  ``lower`` lower-cases all
+    letters, accented ones too."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -105,6 +107,8 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarra
     if not len(texts):
         return
     texts = texts.cast(pa.large_string())
+    if lower:
+        texts = pc.utf8_lower(texts)
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
