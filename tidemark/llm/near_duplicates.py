@@ -173,9 +173,10 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
     (node, group), both text keys, for every text that has a link.
 
     Equal texts count once.  Texts that share a band key are compared with one
-    of them, not with each other.  Each further round takes the texts that share
-    a key but not a group and compares them with another leader, until a round
-    finds no new link.
+    leader among them, not with each other: in the first turn with the least of
+    their leaders, later with all of them.  Each further turn has other leaders
+    and only the texts that share a key but not yet a group, until one finds no
+    new link.
     """
     weights = shingle_weights(docs, text)
 
@@ -188,32 +189,37 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
 
     keyed = docs.filter(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("node"), F.col(text).alias("text"))
     bands = stored(keyed.select("node", F.explode(sketch("text")).alias("band")).filter("band != 0").distinct(), "bands")
-    shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    bands = stored(bands.join(shared.select("band"), "band"), "shared-bands")
-    texts = stored(keyed.join(bands.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
-    tried = links = groups = None
+    open_bands = _divided(bands.withColumn("group", F.col("node")))
+    texts = stored(keyed.join(open_bands.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
+    groups = texts.select("node", F.col("node").alias("group"))
     turn = 0
     while True:
-        own = bands if groups is None else bands.join(groups, "node", "left")
-        own = own.withColumn("group", F.coalesce("group", "node") if groups is not None else F.col("node"))
-        order = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "node")
-        leaders = (own.groupBy("band").agg(F.min(F.struct(order.alias("o"), "node", "group")).alias("lead"),
-                                           F.min("group").alias("low"), F.max("group").alias("high"))
-                   .filter("low != high").select("band", F.col("lead.node").alias("b"), F.col("lead.group").alias("b_group")))
-        pairs = own.join(leaders, "band").filter("group != b_group").select(F.col("node").alias("a"), "b").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        with_texts = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
-                      .join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b"))
-        checked = stored(with_texts.select("a", "b", _similar(F.col("a_text"), F.col("b_text"), weights).alias("similarity")), "pairs")
-        found = checked.filter(F.col("similarity") >= similarity).select("a", "b")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        tried = checked.select("a", "b") if tried is None else tried.union(checked.select("a", "b"))
-        groups = connected_groups(links)
+        order = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "band", "node")
+        leaders = (open_bands.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "group")).alias("lead"))
+                   .select("band", F.col("lead.node").alias("b"), F.col("lead.group").alias("b_group")))
+        pairs = open_bands.join(leaders, "band").filter("group != b_group").withColumnsRenamed({"node": "a", "group": "a_group"})
+        if turn == 0:
+            pairs = pairs.groupBy("a", "a_group").agg(F.min(F.struct("b", "b_group")).alias("lead")).select("a", "a_group", "lead.*")
+        else:
+            pairs = pairs.select("a", "a_group", "b", "b_group").distinct()
+        similar = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
+                   .join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
+                   .withColumn("similarity", _similar(F.col("a_text"), F.col("b_text"), weights)))
+        links = stored(similar.filter(F.col("similarity") >= similarity)
+                       .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct(), "links")
+        if turn and links.isEmpty():
+            return groups.join(groups.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"), "group").select("node", "group")
+        merged = connected_groups(links).select(F.col("node").alias("group"), F.col("group").alias("new_group"))
+        join_up = lambda df: df.join(merged, "group", "left").withColumn("group", F.coalesce("new_group", "group")).drop("new_group")
+        groups = stored(join_up(groups), "groups")
+        open_bands = _divided(join_up(open_bands))
         turn += 1
-    return groups if groups is not None else bands.select("node", F.col("node").alias("group")).limit(0)
+
+
+def _divided(bands: DataFrame) -> DataFrame:
+    """Rows (band, node, group) of the bands whose texts are in several groups."""
+    several = bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    return stored(bands.join(several.select("band"), "band").select("band", "node", "group"), "open-bands")
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import mark_contaminated
 from tidemark.llm.language_model import score_texts
+from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import group_near_duplicates
@@ -89,3 +90,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items: a row for each document and item."""
     marked = mark_contaminated(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return marked.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
+
+
+def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document are repeats, and what is left of its text."""
+    return drop_repeated_lines(read_documents(spark, data_dir)).select(
+        "doc_id", "dropped_lines", F.octet_length("clean_text").cast("long").alias("clean_bytes"),
+        F.crc32("clean_text").alias("clean_crc32"))
