@@ -19,6 +19,7 @@ from tidemark.operators.relational import bounded_broadcast
 ALPHABET = Alphabet(WHITE + PUNCTUATION)
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
+TURNS = 3
 #: A shingle counts as common from this share of all documents on.
 COMMON_SHARE = 0.01
 #: What the inverse document frequency takes off the weight of a shingle in all documents.
@@ -175,8 +176,9 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
     Equal texts count once.  Texts that share a band key are compared with one
     leader among them, not with each other: in the first turn with the least of
     their leaders, later with all of them.  Each further turn has other leaders
-    and only the texts that share a key but not yet a group, until one finds no
-    new link.
+    and only the texts that share a key but not yet a group.  Similar texts share
+    some five keys, so ``TURNS`` turns compare nearly all of them with each other
+    or with a text that both resemble.
     """
     weights = shingle_weights(docs, text)
 
@@ -192,8 +194,7 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
     open_bands = _divided(bands.withColumn("group", F.col("node")))
     texts = stored(keyed.join(open_bands.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
     groups = texts.select("node", F.col("node").alias("group"))
-    turn = 0
-    while True:
+    for turn in range(TURNS):
         order = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "band", "node")
         leaders = (open_bands.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "group")).alias("lead"))
                    .select("band", F.col("lead.node").alias("b"), F.col("lead.group").alias("b_group")))
@@ -207,13 +208,12 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
                    .withColumn("similarity", _similar(F.col("a_text"), F.col("b_text"), weights)))
         links = stored(similar.filter(F.col("similarity") >= similarity)
                        .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct(), "links")
-        if turn and links.isEmpty():
-            return groups.join(groups.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"), "group").select("node", "group")
         merged = connected_groups(links).select(F.col("node").alias("group"), F.col("group").alias("new_group"))
         join_up = lambda df: df.join(merged, "group", "left").withColumn("group", F.coalesce("new_group", "group")).drop("new_group")
         groups = stored(join_up(groups), "groups")
         open_bands = _divided(join_up(open_bands))
-        turn += 1
+    several = groups.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
+    return groups.join(several, "group").select("node", "group")
 
 
 def _divided(bands: DataFrame) -> DataFrame:
