@@ -105,9 +105,9 @@ def test_measures_and_line_rules(spark, docs):
     runs = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
     covered = {k for i in range(len(words) - 4) if runs[tuple(words[i:i + 5])] > 1 for k in range(i, i + 5)}
     assert tuple(row) == (len(words), sum(map(len, words)), 3, 1, len(covered))
-    cleaned = clean_lines(spark.createDataFrame([(text + " ", ), (text + prose(50),)], "text string").limit(1)).first()
+    cleaned = clean_lines(spark.createDataFrame([(text,)], "text string")).first()
     assert "home" not in cleaned.clean_text
-    assert not cleaned.keep and cleaned.lost_share > 0.5  # 20 of 38 characters stood in the menu
+    assert not cleaned.keep and cleaned.lost_share > 0.5  # the menu had most of the characters
     assert clean_lines(docs).filter("keep").count() == len(ODD)
 
 
