@@ -17,5 +17,5 @@ def test_convert_run_reports_rows(spark, scratch, capsys):
     src = os.path.join(scratch, "in")
     spark.createDataFrame([(1, "x"), (2, None)], "n int, s string").write.option("header", "true").csv(src)
     assert cli.main(["convert", src, os.path.join(scratch, "out")]) == 0
-    assert "Total number of records: 2" in capsys.readouterr().out
+    assert "Converted 2 rows" in capsys.readouterr().out
     assert spark.read.parquet(os.path.join(scratch, "out")).count() == 2

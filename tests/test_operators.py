@@ -169,3 +169,10 @@ def test_text_helpers_treat_separators_literally(spark):
     assert rows[0].parts == ["a", "b", "", "c"] and rows[0].bars == ["x", "y"]
     assert rows[1].first == "" and rows[1].w is False
     assert rows[2].parts is None and rows[2].w is None
+
+
+def test_index_text_is_read_as_a_number(spark, sf001):
+    from tidemark.plans import customers
+
+    rows = [customers.customers_in_city_with_index(spark, sf001, index=i).collect() for i in ("1", "1.0", "1.5", "x")]
+    assert rows[0] == rows[1] and rows[2] == rows[3] == []

@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"tidemark-{args.command}")
     if args.command == "convert":
         _, rows = jobs.convert_csv_to_parquet(spark, args.paths, overwrite=args.overwrite)
-        print(f"Total number of records: {rows}")
+        print(f"Converted {rows} rows")
     elif args.command == "enrich":
         report = jobs.enrich_raw_zone(spark, jobs.scan_raw_zone(spark, args.raw_root), args.output)
         for row in report.collect():

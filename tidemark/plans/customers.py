@@ -50,7 +50,7 @@ def customers_in_city_with_index(spark: SparkSession, data_dir: str, city: str =
     """Customers of one city (exact text) whose row number equals ``index``
     read as a number; a non-numeric ``index`` matches nothing."""
     c = customers(spark, data_dir)
-    wanted = F.lit(index).try_cast("bigint")
+    wanted = F.lit(index).try_cast("decimal(38,18)")
     return c.where((F.col("city") == F.lit(city)) & (F.col("customer_index") == wanted))
 
 
@@ -70,8 +70,9 @@ def dedup_customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_sorted_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records, city descending in binary order, NULL cities last."""
-    return customers(spark, data_dir).orderBy(F.col("city").desc_nulls_last())
+    """All records, city descending in binary order, NULL cities last, and by
+    customer_index within a city, so a large city spans several tasks."""
+    return customers(spark, data_dir).orderBy(F.col("city").desc_nulls_last(), "customer_index")
 
 
 def customer_last_name_upper(spark: SparkSession, data_dir: str) -> DataFrame:

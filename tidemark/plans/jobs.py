@@ -188,13 +188,15 @@ def restate_month(spark: SparkSession, raw: DataFrame, table_path: str, year: in
     month_rows.drop(*PARTITION_COLUMNS).createOrReplaceTempView(view)
     # An external entry over the folder, made here and dropped below (the
     # folder itself stays).
-    spark.catalog.createTable(table, path=table_path, source="parquet")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    data_cols = ", ".join(f"`{c}`" for c in ENRICHED_COLUMNS if c not in PARTITION_COLUMNS)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (post_year={int(year)}, "
-              f"post_month={int(month)}) SELECT {data_cols} FROM {view}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.dropTempView(view)
+    try:
+        spark.catalog.createTable(table, path=table_path, source="parquet")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        data_cols = ", ".join(f"`{c}`" for c in ENRICHED_COLUMNS if c not in PARTITION_COLUMNS)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (post_year={int(year)}, "
+                  f"post_month={int(month)}) SELECT {data_cols} FROM {view}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
     return read_enriched(spark, table_path)
 
 
@@ -291,6 +293,6 @@ def merge_batch(spark: SparkSession, table_path: str, snapshots: DataFrame,
     nxt = 0 if version is None else version + 1
     fresh.select(*CURRENT_COLUMNS, "landed_at").write.mode("overwrite").parquet(
         _version_path(table_path, nxt))
-    new_files.select(F.lit(nxt).alias("version"), "file_id").write.mode("append").parquet(
+    new_files.select(F.lit(nxt).alias("version"), "file_id").coalesce(1).write.mode("append").parquet(
         _merge_log(table_path))
     return nxt

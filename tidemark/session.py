@@ -9,7 +9,6 @@ partitions, which is how hot communities and devices stay balanced.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,8 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, a fresh temporary folder is created and registered.
+    checkpoint directory).  When neither is set, a folder under the session's
+    warehouse serves, which a cluster shares too.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -68,9 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-    sc.setCheckpointDir(local)
-    return local
+    shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(shared)
+    return shared
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_warehouse(df: DataFrame, url: str, table: str, properties: dict | None = None,
                     partitions: int | None = 8, batch_size: int = 10_000) -> None:
     """Replace ``table`` with the rows of ``df``."""
-    out = df.coalesce(partitions) if partitions else df
+    out = df.repartition(partitions) if partitions else df
     (out.write.mode("overwrite").option("truncate", "true").option("batchsize", batch_size)
      .jdbc(url, table, properties=properties or {}))
 
