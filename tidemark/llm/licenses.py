@@ -34,7 +34,7 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].+)?$"
 
 
 class Notices(NamedTuple):
