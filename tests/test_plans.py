@@ -28,6 +28,15 @@ def test_reports_read_only_needed_columns(spark, sf001):
     assert "StringEndsWith(path,.csv)" in plan
 
 
+def test_current_post_queries_read_only_needed_columns(spark, sf001):
+    for df in (posts.top_k_posts_by_score(spark, sf001), posts.author_post_ids(spark, sf001)):
+        assert "url:string" not in _plan(df)
+    ps, lf = posts.load_posts(spark, sf001)
+    assert "title:string" not in _plan(posts.current_posts(ps, lf, ("id", "score")))
+    merged = _plan(posts.current_posts(ps, lf))
+    assert merged.count("Exchange hashpartitioning(id") == 1 and "hashpartitioning(id#" in merged
+
+
 def test_enrichment_is_one_narrow_projection(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "post_snapshots.parquet"))
     enriched = enrich_posts(clean_posts(raw, edited_policy="null"))

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tidemark.plans import customers, devices, posts
+from tidemark.plans import customers, devices, posts, storage
 
 CASES = [
     (customers, n) for n in (
@@ -32,12 +32,12 @@ CASES = [
         "engagement_rate_vectorized", "score_centered_by_community",
         "merge_snapshots_into_current_posts", "author_activity_summary", "author_post_ids",
         "rank_posts_by_score", "dense_rank_posts_by_score", "top_k_posts_by_score",
-        "top_posts_in_period", "post_score_growth", "posts_quality_report", "report_viral_posts",
+        "top_posts_in_period", "post_score_growth", "report_viral_posts",
         "report_best_hour", "report_content_performance", "report_monthly_trend",
         "hourly_posting_heatmap", "community_content_score_pivot", "raw_zone_file_audit",
         "superseded_landings", "missing_daily_extracts", "landing_latency_by_community",
         "score_velocity_by_day")
-]
+] + [(storage, "posts_quality_report")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

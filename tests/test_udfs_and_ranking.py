@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.enrichment import engagement_rate, title_length_category
 from tidemark.operators.ranking import rank_by_value
+from tidemark.operators.relational import top_n_per_group
 from tidemark.operators.udfs import center_by_group, engagement_rate_batches, title_band_row
 
 
@@ -39,12 +40,12 @@ def test_grouped_centering_matches_window(spark):
     rows = [("red", 1), ("red", 3), ("red", 5), ("red", 7), ("red", 8), ("blue", 1), ("blue", 2),
             ("green", 9), ("green", None), ("grey", None)]
     df = spark.createDataFrame(rows, "community string, score bigint")
-    out = center_by_group(df, "community", "score", rows_per_call=2)
+    out = center_by_group(df, "community", "score")
     native = df.withColumn("expected", F.col("score") - F.avg("score").over(Window.partitionBy("community")))
     joined = out.join(native, ["community", "score"]).collect()
     for r in joined:
         if r.expected is None:
-            assert r.centered_score is None or r.centered_score != r.centered_score
+            assert r.centered_score is None
         else:
             assert abs(r.centered_score - r.expected) < 1e-12
     assert sorted(r.centered_score for r in out.where("community = 'blue'").collect()) == [-0.5, 0.5]
@@ -115,3 +116,10 @@ def test_sessionize_matches_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect() if r.k is not None) == sorted(w for w in want if w[0] is not None)
     assert sorted((r.s, r.n) for r in got.collect() if r.k is None) == sorted((w[1], w[3]) for w in want if w[0] is None)
     assert sorted(r.n for r in got.where("k = 'edge'").collect()) == [1, 2]
+
+
+def test_long_top_lists_number_each_group(spark):
+    df = spark.range(3000).select((F.col("id") % 2).alias("g"), "id")
+    top = top_n_per_group(df, ["g"], [F.col("id").desc()], 1001, split_groups=True)
+    got = top.groupBy("g").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.max("rank").alias("last"))
+    assert sorted(map(tuple, got.collect())) == [(0, 1001, 998, 1001), (1, 1001, 999, 1001)]

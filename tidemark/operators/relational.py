@@ -49,11 +49,14 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
     With a limit, Spark plans a ``WindowGroupLimit`` before the shuffle, so
     each task forwards at most ``n`` rows per group and a hot group stays
-    small.  Without a limit, ``split_groups`` numbers the rows with
-    ``number_within_groups`` so no group has to fit in one task.
+    small.  Spark does so up to a threshold only.  Above it and without a
+    limit, ``split_groups`` numbers the rows with ``number_within_groups`` so
+    no group has to fit in one task.
     """
-    if n is None and split_groups:
-        return number_within_groups(df, group, order, rank_name)
+    most = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if split_groups and (n is None or n > most):
+        ranked = number_within_groups(df, group, order, rank_name)
+        return ranked if n is None else ranked.where(F.col(rank_name) <= n)
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank_name, F.row_number().over(w))
     return ranked if n is None else ranked.where(F.col(rank_name) <= n)

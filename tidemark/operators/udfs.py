@@ -12,6 +12,7 @@ in the same place, and tests check that both forms agree row by row.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,28 +66,24 @@ def engagement_rate_batches(num_comments: pd.Series, score: pd.Series) -> pd.Ser
     return _rounded_rate(num_comments.astype("Int64"), score.astype("Int64"))
 
 
-def center_by_group(df: DataFrame, group: str, value: str, rows_per_call: int = 1_000_000,
-                    out: str = "centered_score") -> DataFrame:
+def center_by_group(df: DataFrame, group: str, value: str, out: str = "centered_score") -> DataFrame:
     """Subtract the group mean of ``value`` from every row in a pandas function.
 
-    The mean and row count of each group are a native partial aggregate.
-    A group is then cut into ``ceil(rows / rows_per_call)`` hash slices and
-    each (group, slice) is one pandas call: small groups stay one call, and
-    a group holding a large share of all rows never has to fit one Python
-    worker.
+    The mean of each group is a native partial aggregate.  Every group is cut
+    into as many hash slices as there are shuffle partitions, and each slice
+    reaches pandas in batches, so a group holding a large share of all rows
+    is spread over the cluster and never has to fit one Python worker.
     """
-    stats = df.groupBy(group).agg(
-        F.avg(value).alias("_group_mean"),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_call))).alias("_slices"))
-    sliced = (df.join(stats, on=group, how="left")
-              .withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices"))))
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    means = df.groupBy(group).agg(F.avg(value).alias("_group_mean"))
+    sliced = (df.join(means, df[group].eqNullSafe(means[group]), "left").drop(means[group])
+              .withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(slices))))
     schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
     names = list(df.columns)
 
-    def subtract_mean(pdf: pd.DataFrame) -> pd.DataFrame:
-        centered = pdf[value].astype("float64") - pdf["_group_mean"].astype("float64")
-        result = pdf[names].copy()
-        result[out] = centered
-        return result
+    def subtract_mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            centered = rows[value].astype("float64") - rows["_group_mean"].astype("float64")
+            yield rows[names].assign(**{out: centered})
 
     return sliced.groupBy(group, "_slice").applyInPandas(subtract_mean, schema)

@@ -130,7 +130,7 @@ def subscription_date_us_format(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_dedup_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per customer_id: the smallest customer_index, email
     normalized, with the number of copies and of distinct emails."""
-    c = customers(spark, data_dir).withColumn("email", F.lower(F.trim("email")))
+    c = customers(spark, data_dir).withColumn("email", F.lower(F.trim("email"))).repartition("customer_id")
     values = ["customer_index", "first_name", "last_name", "company", "city", "country",
               "email", "subscription_date"]
     picked = pick_per_key(c, ["customer_id"], [F.col("customer_index")], values[1:], largest=False,

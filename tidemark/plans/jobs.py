@@ -31,7 +31,7 @@ from tidemark.plans.posts import CURRENT_COLUMNS, MAX_BROADCAST_FILES, accepted
 from tidemark.schemas import (CLEAN_POST_DDL, ENRICHED_COLUMNS, PARTITION_COLUMNS, POST_FIELDS,
                               RAW_POST_DDL)
 from tidemark.session import checkpoint_root, use_utc
-from tidemark.sources.files import CSV_DIALECT, read_csv, read_csv_inferred, write_parquet
+from tidemark.sources.files import CSV_DIALECT, read_csv, read_csv_inferred
 
 
 class UsageError(ValueError):
@@ -151,8 +151,11 @@ def enrich_raw_zone(spark: SparkSession, raw: DataFrame, out_path: str,
     use_utc(spark)
     stamp = processed_at or dt.datetime.now(dt.timezone.utc)
     enriched = enrich_posts(clean_posts(raw), processed_at=stamp)
-    observed, obs = observe_rules(enriched, rules)
-    write_parquet(observed, out_path, mode="overwrite", partition_by=PARTITION_COLUMNS)
+    # Observed after the exchange, in the tasks that write: rows that a lost
+    # executor makes Spark shuffle again are not counted twice.
+    observed, obs = observe_rules(enriched.hint("rebalance", *PARTITION_COLUMNS), rules)
+    (observed.write.mode("overwrite").option("compression", "snappy")
+     .partitionBy(*PARTITION_COLUMNS).parquet(out_path))
     report = report_from_observation(spark, obs, len(enriched.columns), rules)
     report.write.mode("overwrite").parquet(quality_path(out_path))
     return report
@@ -280,7 +283,8 @@ def merge_batch(spark: SparkSession, table_path: str, snapshots: DataFrame,
     new_files = new_files.checkpoint()
     if new_files.isEmpty():
         return version
-    cleaned = clean_posts(batch, edited_policy="null")
+    # The distinct count below would shuffle the rows by (id, file_id) and again by id.
+    cleaned = clean_posts(batch, edited_policy="null").repartition("id")
     values = [c for c in CURRENT_COLUMNS if c not in ("id", "n_fetches")] + ["landed_at"]
     order = [F.col("fetched_at"), F.col("landed_at"), F.col("file_id")]
     fresh = pick_per_key(cleaned, ["id"], order, values,

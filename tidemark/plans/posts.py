@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import epoch_seconds_to_utc, ntz_literal
 from tidemark.operators.cleaning import clean_posts
 from tidemark.operators.enrichment import SYSTEM_AUTHORS, enrich_posts
-from tidemark.operators.quality import evaluate_rules
 from tidemark.operators.ranking import rank_by_value
 from tidemark.operators.relational import (average_numeric, bounded_broadcast, describe_numbers,
                                            pick_per_key, pivot_sum, top_n_per_group)
 from tidemark.operators.udfs import center_by_group, engagement_rate_batches, title_band_row
 from tidemark.schemas import CLEAN_POST_COLUMNS, CLEAN_POST_ROW_DDL, POST_FIELDS
-from tidemark.session import use_utc
+from tidemark.session import checkpoint_root, use_utc
 from tidemark.sources.tables import read_table
 
 ACCEPTED_SUFFIX = ".csv"
@@ -94,16 +93,31 @@ def enriched_rows(post_snapshots: DataFrame, landed_files: DataFrame,
 CURRENT_COLUMNS = POST_FIELDS + ("community", "run_date", "fetched_at", "file_id", "n_fetches")
 
 
-def current_posts(post_snapshots: DataFrame, landed_files: DataFrame) -> DataFrame:
+def current_posts(post_snapshots: DataFrame, landed_files: DataFrame,
+                  columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
     """One row per post id: its newest accepted fetch (fetched_at, then
-    landed_at, then file_id), with non-boolean ``edited`` as NULL and the
-    number of distinct files it was fetched in."""
+    landed_at, then file_id), with non-boolean ``edited`` as NULL.
+
+    Only ``columns`` are read and shuffled.  ``n_fetches``, the number of
+    distinct files a post was fetched in, is counted if it is among them."""
     candidates = clean_posts(accepted_candidates(post_snapshots, landed_files), edited_policy="null")
-    values = [c for c in CURRENT_COLUMNS if c not in ("id", "n_fetches")]
+    values = [c for c in columns if c not in ("id", "n_fetches")]
+    counted = []
+    if "n_fetches" in columns:
+        # The distinct count would shuffle the rows by (id, file_id) and again by id.
+        candidates = candidates.repartition("id")
+        counted = [F.count_distinct("file_id").alias("n_fetches")]
     picked = pick_per_key(candidates, ["id"],
                           [F.col("fetched_at"), F.col("landed_at"), F.col("file_id")], values,
-                          extra_aggs=[F.count_distinct("file_id").alias("n_fetches")])
-    return picked.select(*CURRENT_COLUMNS)
+                          extra_aggs=counted)
+    return picked.select(*columns)
+
+
+def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, score) of the current posts, computed once and kept for several reads."""
+    ps, lf = load_posts(spark, data_dir)
+    checkpoint_root(spark)
+    return current_posts(ps, lf, ("id", "score")).checkpoint()
 
 
 # ------------------------------------------------------------ clean queries
@@ -207,12 +221,11 @@ def engagement_rate_vectorized(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("engagement_rate"))
 
 
-def score_centered_by_community(spark: SparkSession, data_dir: str,
-                                rows_per_call: int = 1_000_000) -> DataFrame:
+def score_centered_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score minus the community's mean score, computed in a pandas function."""
     ps, _ = load_posts(spark, data_dir)
     rows = clean_rows(ps).select("id", "file_id", "community", "score")
-    return center_by_group(rows, "community", "score", rows_per_call=rows_per_call)
+    return center_by_group(rows, "community", "score")
 
 
 # ------------------------------------------------------ current-post queries
@@ -227,7 +240,7 @@ def merge_snapshots_into_current_posts(spark: SparkSession, data_dir: str) -> Da
 def author_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author of current posts: posts, total and best score, communities, status."""
     ps, lf = load_posts(spark, data_dir)
-    cur = current_posts(ps, lf)
+    cur = current_posts(ps, lf, ("id", "author", "score", "community"))
     return cur.groupBy("author").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("score").alias("total_score"),
@@ -244,31 +257,26 @@ def author_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct rows with a partial ``collect_list`` and sorted once per author.
     """
     ps, lf = load_posts(spark, data_dir)
-    cur = current_posts(ps, lf)
+    cur = current_posts(ps, lf, ("id", "author"))
     return (cur.groupBy("author").agg(F.sort_array(F.collect_list("id")).alias("post_ids"))
             .withColumn("n_posts", F.size("post_ids").cast("bigint")))
 
 
 def rank_posts_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global rank of current posts by score (gaps after ties, NULL last)."""
-    ps, lf = load_posts(spark, data_dir)
-    cur = current_posts(ps, lf).select("id", "score")
-    return rank_by_value(cur, "score", descending=True, dense=False, rank_name="rank")
+    return rank_by_value(current_scores(spark, data_dir), "score", descending=True, dense=False, rank_name="rank")
 
 
 def dense_rank_posts_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global dense rank of current posts by score (no gaps, NULL last)."""
-    ps, lf = load_posts(spark, data_dir)
-    cur = current_posts(ps, lf).select("id", "score")
-    return rank_by_value(cur, "score", descending=True, dense=True, rank_name="dense_rank")
+    return rank_by_value(current_scores(spark, data_dir), "score", descending=True, dense=True, rank_name="dense_rank")
 
 
 def top_k_posts_by_score(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k highest-scoring current posts (ties by id; NULL scores last)."""
     ps, lf = load_posts(spark, data_dir)
-    cur = current_posts(ps, lf)
-    return (cur.select("id", "title", "community", "score")
-            .orderBy(F.col("score").desc_nulls_last(), F.col("id").asc()).limit(k))
+    cur = current_posts(ps, lf, ("id", "title", "community", "score"))
+    return (cur.orderBy(F.col("score").desc_nulls_last(), F.col("id").asc()).limit(k))
 
 
 PERIOD_DAYS = {"day": 1, "week": 7, "month": 30, "year": 365}
@@ -279,7 +287,7 @@ def top_posts_in_period(spark: SparkSession, data_dir: str, period: str = "day",
                         n: int | None = 100) -> DataFrame:
     """Top n current posts per community created in the trailing period up to as_of."""
     ps, lf = load_posts(spark, data_dir)
-    cur = current_posts(ps, lf)
+    cur = current_posts(ps, lf, ("id", "community", "score", "created_utc"))
     end = ntz_literal(as_of)
     start = ntz_literal(as_of - dt.timedelta(days=PERIOD_DAYS[period]))
     window_rows = cur.where((F.col("created_utc") > start) & (F.col("created_utc") <= end))
@@ -316,12 +324,6 @@ def post_score_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- enriched queries
 
-def posts_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality rule report over the enriched rows."""
-    ps, lf = load_posts(spark, data_dir)
-    return evaluate_rules(enriched_rows(ps, lf))
-
-
 def report_viral_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viral posts (score above 1000), highest score first."""
     ps, lf = load_posts(spark, data_dir)
@@ -430,6 +432,9 @@ def superseded_landings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("landed_at", "file_id")).file_id.alias("first_file_id"),
         F.max(F.struct("landed_at", "file_id")).file_id.alias("latest_file_id"),
     ).where(F.col("landings") >= 2)
+    compared = per_path.select(F.explode(F.array("first_file_id", "latest_file_id")).alias("file_id")).distinct()
+    # At most one file id per landing: the manifest's row count bounds it.
+    ps = ps.join(bounded_broadcast(compared, MAX_BROADCAST_FILES, bound_by=lf), "file_id", "left_semi")
     rows = ps.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     # Within one file a post appears once or as exact copies: one value per (file, id).
     values = ps.select("file_id", "id", "score", "num_comments").dropDuplicates(["file_id", "id"])
@@ -582,7 +587,7 @@ _ENRICHED_SELECT = """
     score > 1000 AS is_viral, community, file_id
   FROM zclean"""
 
-_ENRICHED = "WITH " + _ZONE + ",\n" + _clean_sql("zone", "zclean") + ",\nenriched AS (" + _ENRICHED_SELECT + ")\n"
+ENRICHED_ROWS_SQL = "WITH " + _ZONE + ",\n" + _clean_sql("zone", "zclean") + ",\nenriched AS (" + _ENRICHED_SELECT + ")\n"
 
 _CURRENT = """cand AS (
   SELECT p.*, l.landed_at FROM post_snapshots p JOIN landed_files l ON p.file_id = l.file_id
@@ -704,42 +709,28 @@ SELECT n.id, n.fetches, f.fetched_at AS first_fetched_at, la.fetched_at AS last_
        la.score - f.score AS score_growth
 FROM n JOIN f ON n.id = f.id JOIN la ON n.id = la.id"""
 
-POSTS_QUALITY_REPORT_SQL = _ENRICHED + """,
-s AS (SELECT count(*) AS n, count(id) AS c_id, count(title) AS c_title, count(author) AS c_author,
-             count(created_utc) AS c_created FROM enriched)
-SELECT 'ColumnCount' AS rule, CAST(NULL AS VARCHAR) AS column_name, 28.0 AS observed, true AS passed FROM s
-UNION ALL SELECT 'RowCount', NULL, CAST(n AS DOUBLE), n > 0 FROM s
-UNION ALL SELECT 'IsComplete', 'id', CASE WHEN n = 0 THEN 1.0 ELSE c_id / n END,
-                 n = 0 OR c_id = n FROM s
-UNION ALL SELECT 'IsComplete', 'title', CASE WHEN n = 0 THEN 1.0 ELSE c_title / n END,
-                 n = 0 OR c_title = n FROM s
-UNION ALL SELECT 'IsComplete', 'author', CASE WHEN n = 0 THEN 1.0 ELSE c_author / n END,
-                 n = 0 OR c_author = n FROM s
-UNION ALL SELECT 'IsComplete', 'created_utc', CASE WHEN n = 0 THEN 1.0 ELSE c_created / n END,
-                 n = 0 OR c_created = n FROM s"""
-
-REPORT_VIRAL_POSTS_SQL = _ENRICHED + """
+REPORT_VIRAL_POSTS_SQL = ENRICHED_ROWS_SQL + """
 SELECT title, score, num_comments, engagement_rate FROM enriched WHERE is_viral ORDER BY score DESC"""
 
-REPORT_BEST_HOUR_SQL = _ENRICHED + """
+REPORT_BEST_HOUR_SQL = ENRICHED_ROWS_SQL + """
 SELECT post_hour, avg(score) AS avg_score FROM enriched GROUP BY post_hour
 ORDER BY avg_score DESC NULLS LAST"""
 
-REPORT_CONTENT_PERFORMANCE_SQL = _ENRICHED + """
+REPORT_CONTENT_PERFORMANCE_SQL = ENRICHED_ROWS_SQL + """
 SELECT content_type, count(*) AS post_count, avg(score) AS avg_score,
        avg(num_comments) AS avg_comments
 FROM enriched GROUP BY content_type"""
 
-REPORT_MONTHLY_TREND_SQL = _ENRICHED + """
+REPORT_MONTHLY_TREND_SQL = ENRICHED_ROWS_SQL + """
 SELECT post_year, post_month, count(*) AS total_posts, avg(score) AS avg_score
 FROM enriched GROUP BY 1, 2 ORDER BY post_year ASC NULLS FIRST, post_month ASC NULLS FIRST"""
 
-HOURLY_POSTING_HEATMAP_SQL = _ENRICHED + """
+HOURLY_POSTING_HEATMAP_SQL = ENRICHED_ROWS_SQL + """
 SELECT post_day_of_week, post_hour, count(*) AS posts, avg(score) AS avg_score,
        avg(CASE WHEN popularity_category = 'viral' THEN 1.0 ELSE 0.0 END) AS viral_share
 FROM enriched GROUP BY 1, 2"""
 
-COMMUNITY_CONTENT_SCORE_PIVOT_SQL = _ENRICHED + """
+COMMUNITY_CONTENT_SCORE_PIVOT_SQL = ENRICHED_ROWS_SQL + """
 SELECT community, post_year,
   CAST(sum(score) FILTER (WHERE content_type = 'image') AS BIGINT) AS image,
   CAST(sum(score) FILTER (WHERE content_type = 'video') AS BIGINT) AS video,

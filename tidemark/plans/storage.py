@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import jobs
-from tidemark.plans.posts import clean_rows, enriched_rows, load_posts, raw_zone_rows
+from tidemark.plans.posts import ENRICHED_ROWS_SQL, clean_rows, enriched_rows, load_posts, raw_zone_rows
 from tidemark.schemas import CLEAN_POST_ROW_DDL
 from tidemark.session import work_dir
 from tidemark.sources.files import read_csv, read_orc, write_csv, write_orc
@@ -29,6 +29,14 @@ def build_enriched_table(spark: SparkSession, data_dir: str, out_path: str) -> D
     return jobs.enrich_raw_zone(spark, raw_zone_rows(ps, lf), out_path)
 
 
+def posts_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report published beside the enriched table, over exactly
+    the rows that were written."""
+    path = work_dir(spark, "enriched")
+    build_enriched_table(spark, data_dir, path)
+    return spark.read.parquet(jobs.quality_path(path))
+
+
 def read_enriched_month_partition(spark: SparkSession, data_dir: str, year: int = 2024,
                                   month: int = 3) -> DataFrame:
     """One month of the enriched table, read through partition pruning."""
@@ -98,3 +106,18 @@ def merge_snapshots_into_current_posts(spark: SparkSession, data_dir: str,
         jobs.merge_batch(spark, table, ps, part)
         lower = cut
     return jobs.read_current_posts(spark, table)
+
+
+POSTS_QUALITY_REPORT_SQL = ENRICHED_ROWS_SQL + """,
+s AS (SELECT count(*) AS n, count(id) AS c_id, count(title) AS c_title, count(author) AS c_author,
+             count(created_utc) AS c_created FROM enriched)
+SELECT 'ColumnCount' AS rule, CAST(NULL AS VARCHAR) AS column_name, 28.0 AS observed, true AS passed FROM s
+UNION ALL SELECT 'RowCount', NULL, CAST(n AS DOUBLE), n > 0 FROM s
+UNION ALL SELECT 'IsComplete', 'id', CASE WHEN n = 0 THEN 1.0 ELSE c_id / n END,
+                 n = 0 OR c_id = n FROM s
+UNION ALL SELECT 'IsComplete', 'title', CASE WHEN n = 0 THEN 1.0 ELSE c_title / n END,
+                 n = 0 OR c_title = n FROM s
+UNION ALL SELECT 'IsComplete', 'author', CASE WHEN n = 0 THEN 1.0 ELSE c_author / n END,
+                 n = 0 OR c_author = n FROM s
+UNION ALL SELECT 'IsComplete', 'created_utc', CASE WHEN n = 0 THEN 1.0 ELSE c_created / n END,
+                 n = 0 OR c_created = n FROM s"""

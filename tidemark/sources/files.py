@@ -94,21 +94,6 @@ def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = Tru
                        for f in df.schema.fields])
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: Sequence[str] = (), compression: str = "snappy",
-                  dynamic_overwrite: bool = False) -> None:
-    """Parquet; with ``partition_by``, a rebalance on the partition keys
-    clusters rows so each task writes few files, while adaptive execution
-    splits a partition key that holds too many rows."""
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = out.write.mode(mode).option("compression", compression)
-    if dynamic_overwrite:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
