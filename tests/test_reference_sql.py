@@ -30,7 +30,8 @@ CASES = [
         "describe_post_numbers", "community_numeric_averages", "posts_join_requests",
         "requests_left_join_post_counts", "late_post_arrivals", "title_length_band_row_function",
         "engagement_rate_vectorized", "score_centered_by_community",
-        "merge_snapshots_into_current_posts", "author_activity_summary", "author_post_ids",
+        "merge_snapshots_into_current_posts", "author_activity_summary", "author_churn_by_month",
+        "author_post_ids",
         "rank_posts_by_score", "dense_rank_posts_by_score", "top_k_posts_by_score",
         "top_posts_in_period", "post_score_growth", "report_viral_posts",
         "report_best_hour", "report_content_performance", "report_monthly_trend",

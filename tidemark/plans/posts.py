@@ -250,6 +250,26 @@ def author_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  .otherwise("active"))
 
 
+def author_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and month of current posts: authors, those who post there for
+    the first time and those not seen there again.
+
+    Deleted, missing and system authors are left out.  An author's months in a
+    community are gathered first; their number is bounded by the time covered.
+    """
+    ps, lf = load_posts(spark, data_dir)
+    cur = (current_posts(ps, lf, ("id", "author", "community", "created_utc"))
+           .filter(F.col("created_utc").isNotNull() & ~F.col("author").isin(*SYSTEM_AUTHORS, "None")))
+    month = F.trunc("created_utc", "month")
+    spans = cur.groupBy("community", "author").agg(F.collect_set(month).alias("months"))
+    seen = spans.select("community", F.array_min("months").alias("first"), F.array_max("months").alias("last"),
+                        F.explode("months").alias("month"))
+    return seen.groupBy("community", "month").agg(
+        F.count("*").alias("authors"),
+        F.count_if(F.col("month") == F.col("first")).alias("new_authors"),
+        F.count_if(F.col("month") == F.col("last")).alias("last_seen_authors"))
+
+
 def author_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author, the sorted ids of their current posts.
 
@@ -673,6 +693,17 @@ SELECT author, count(*) AS posts, CAST(sum(score) AS BIGINT) AS total_score, max
             ELSE 'active' END AS author_status
 FROM cur GROUP BY author"""
 
+AUTHOR_CHURN_BY_MONTH_SQL = "WITH " + _CURRENT + """,
+active AS (
+  SELECT DISTINCT community, author, CAST(date_trunc('month', created_utc) AS DATE) AS month FROM cur
+  WHERE created_utc IS NOT NULL AND author NOT IN ('[deleted]', '[removed]', 'AutoModerator', 'None'))
+SELECT community, month, count(*) AS authors,
+       count(*) FILTER (NOT EXISTS (SELECT 1 FROM active e WHERE e.community IS NOT DISTINCT FROM a.community
+                                    AND e.author = a.author AND e.month < a.month)) AS new_authors,
+       count(*) FILTER (NOT EXISTS (SELECT 1 FROM active e WHERE e.community IS NOT DISTINCT FROM a.community
+                                    AND e.author = a.author AND e.month > a.month)) AS last_seen_authors
+FROM active a GROUP BY community, month"""
+
 AUTHOR_POST_IDS_SQL = "WITH " + _CURRENT + """
 SELECT author, list_sort(list(id)) AS post_ids, CAST(count(*) AS BIGINT) AS n_posts
 FROM cur GROUP BY author"""
