@@ -130,7 +130,9 @@ def test_orc_and_csv_round_trips_are_exact(spark, sf001):
     ps, lf = load_posts(spark, sf001)
     orc = storage.posts_orc_round_trip(spark, sf001)
     assert orc.columns == list(ENRICHED_COLUMNS)
-    assert orc.count() == posts.enriched_rows(ps, lf).count()
+    # Each run stamps its own processing time.
+    stored, rows = (df.drop("processed_timestamp") for df in (orc, posts.enriched_rows(ps, lf)))
+    assert stored.exceptAll(rows).count() == 0 and rows.exceptAll(stored).count() == 0
     csv_rows = storage.posts_csv_round_trip(spark, sf001)
     clean = posts.clean_rows(ps)
     assert csv_rows.exceptAll(clean).count() == 0 and clean.exceptAll(csv_rows).count() == 0
