@@ -4,7 +4,10 @@ ids and labels are invented for the tests."""
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
-from tidemark.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from tidemark.llm.near_duplicates import (
+    drop_near_duplicates, group_near_duplicates, shingle_weights, similar_pairs, weighted_jaccard)
 from tidemark.llm.quality_model import fit_quality
 from tidemark.llm.shards import shard_by_bytes
 from tidemark.llm.token_counts import token_count
@@ -56,6 +60,22 @@ def test_near_duplicates_join_equal_and_similar_texts(docs, empty):
     assert drop_near_duplicates(empty).count() == 0
 
 
+def test_every_similar_pair_of_a_large_family_is_grouped(spark):
+    # Made-up pages on one template: most pairs lie below the similarity, some above it.
+    rng = random.Random(8)
+    frame = [prose(8)[:-1] for _ in range(30)]
+    pages = [" ".join(part if rng.random() < 0.9 else prose(8)[:-1] for part in frame) for _ in range(300)]
+    rows = [(i, page) for i, page in enumerate(pages)]
+    groups = {r.doc_id: r.copy_group for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = pa.array(pages)
+    weights = shingle_weights(spark.createDataFrame(rows, "doc_id long, text string"))
+    pairs = list(similar_pairs(texts, np.triu(np.ones((300, 300), bool), 1), weights, 0.8))
+    left, right = (texts.take(pa.array(side)) for side in zip(*combinations(range(300), 2)))
+    assert len(pairs) == (weighted_jaccard(left, right, weights) >= 0.8).sum() > 100
+    parted = [p for p in pairs if groups[p[0]] != groups[p[1]]]
+    assert len(parted) <= 0.01 * len(pairs)
+
+
 def test_leaks_survive_edits_and_case(spark, docs, empty):
     item = prose(40)
     edited = item.split(" ")

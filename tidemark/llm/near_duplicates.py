@@ -20,6 +20,9 @@ ALPHABET = Alphabet(WHITE + PUNCTUATION)
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
 TURNS = 3
+#: Texts of a band that are compared with each other in one piece.
+BLOCK_TEXTS = 128
+BLOCK_COLUMNS = 4096
 #: A shingle counts as common from this share of all documents on.
 COMMON_SHARE = 0.01
 #: What the inverse document frequency takes off the weight of a shingle in all documents.
@@ -133,16 +136,20 @@ def band_keys(data: np.ndarray, bounds: np.ndarray, weights: Weights) -> np.ndar
     return keys
 
 
+def weighted_shingles(texts: pa.Array, weights: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: (text number, hash, weight), sorted."""
+    at, found = 0, [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0))]
+    for data, bounds in chunks(texts, lower=True):
+        text, hashes, times = text_shingles(data, bounds)
+        found.append((text + at, hashes, weights.of(hashes) * (1 + np.log(times))))
+        at += len(bounds) - 1
+    text, hashes, weight = (np.concatenate(x) for x in zip(*found))
+    return text, hashes, weight
+
+
 def weighted_jaccard(left: pa.Array, right: pa.Array, weights: Weights) -> np.ndarray:
     """Exact similarity of the texts in each row; 1 for two texts without words."""
-    sides = []
-    for texts in (left, right):
-        at, found = 0, [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0))]
-        for data, bounds in chunks(texts, lower=True):
-            text, hashes, times = text_shingles(data, bounds)
-            found.append((text + at, hashes, weights.of(hashes) * (1 + np.log(times))))
-            at += len(bounds) - 1
-        sides.append([np.concatenate(x) for x in zip(*found)])
+    sides = [weighted_shingles(texts, weights) for texts in (left, right)]
     row, hashes, weight = (np.concatenate(x) for x in zip(*sides))
     order = np.lexsort((hashes, row))
     row, hashes, weight = row[order], hashes[order], weight[order]
@@ -164,6 +171,35 @@ def _similar(left: Column, right: Column, weights: Weights) -> Column:
     return compare(left, right)
 
 
+def similar_pairs(texts: pa.Array, wanted: np.ndarray, weights: Weights, similarity: float) -> Iterator[tuple[int, int]]:
+    """The ``wanted`` pairs (a square of booleans) of similar texts.
+
+    What two texts share, the sum of the lesser weights, is at most the sum of
+    the weights' geometric means.  One matrix product gives that bound for all
+    pairs, and those that it leaves are compared exactly."""
+    text, hashes, weight = weighted_shingles(texts, weights)
+    first = np.searchsorted(text, np.arange(len(texts) + 1))
+    total = sums_by_text(weight, first)
+    _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    several = times > 1
+    some = np.flatnonzero(several[column])
+    some = some[np.argsort(column[some], kind="stable")]
+    column = (np.cumsum(several) - 1)[column[some]]
+    most = np.zeros(wanted.shape, np.float32)
+    for at in range(0, int(several.sum()), BLOCK_COLUMNS):
+        low, high = np.searchsorted(column, [at, at + BLOCK_COLUMNS])
+        part = np.zeros((len(texts), min(BLOCK_COLUMNS, int(several.sum()) - at)), np.float32)
+        part[text[some[low:high]], column[low:high] - at] = np.sqrt(weight[some[low:high]])
+        most += part @ part.T
+    least = similarity / (1 + similarity) * (total[:, None] + total[None, :])
+    for a, b in np.argwhere(wanted & (most >= least * 0.999)):
+        left, right = slice(first[a], first[a + 1]), slice(first[b], first[b + 1])
+        _, i, j = np.intersect1d(hashes[left], hashes[right], assume_unique=True, return_indices=True)
+        both = np.minimum(weight[left][i], weight[right][j]).sum()
+        if both >= similarity * (total[a] + total[b] - both):
+            yield int(a), int(b)
+
+
 def text_key(text: Column) -> Column:
     """16 bytes that stand for a text; NULL for a NULL text."""
     return F.unhex(F.md5(text))
@@ -174,11 +210,11 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
     (node, group), both text keys, for every text that has a link.
 
     Equal texts count once.  Texts that share a band key are compared with one
-    leader among them, not with each other: in the first turn with the least of
-    their leaders, later with all of them.  Each further turn has other leaders
-    and only the texts that share a key but not yet a group.  Similar texts share
-    some five keys, so ``TURNS`` turns compare nearly all of them with each other
-    or with a text that both resemble.
+    leader among them: in the first turn with the least of their leaders, later
+    with all of them.  Each further turn has other leaders and only the texts that
+    share a key but not yet a group.  This joins most copies at little cost.  After
+    ``TURNS`` turns all texts that still share a key but no group are compared with
+    each other, so every similar pair with a common key ends up in one group.
     """
     weights = shingle_weights(docs, text)
 
@@ -208,14 +244,56 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = 0.8)
                    .withColumn("similarity", _similar(F.col("a_text"), F.col("b_text"), weights)))
         links = stored(similar.filter(F.col("similarity") >= similarity)
                        .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct(), "links")
-        merged = connected_groups(links).select(F.col("node").alias("group"), F.col("group").alias("new_group"))
-        join_up = lambda df: df.join(merged, "group", "left").withColumn("group", F.coalesce("new_group", "group")).drop("new_group")
-        groups = stored(join_up(groups), "groups")
-        open_bands = _divided(join_up(open_bands))
+        merged = connected_groups(links)
+        groups = stored(_joined_up(groups, merged), "groups")
+        open_bands = _divided(_joined_up(open_bands, merged))
+    links = stored(_links_within_bands(open_bands, texts, weights, similarity), "links")
+    groups = stored(_joined_up(groups, connected_groups(links)), "groups")
     several = groups.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
     return groups.join(several, "group").select("node", "group")
 
 
+def _joined_up(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with each group replaced by the one that it was merged into."""
+    merged = merged.select(F.col("node").alias("group"), F.col("group").alias("new_group"))
+    return rows.join(merged, "group", "left").withColumn("group", F.coalesce("new_group", "group")).drop("new_group")
+
+
+def _links_within_bands(bands: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Links (a, b) between groups with similar texts in one of the ``bands``.
+
+    The texts of a band are dealt into blocks, and each pair of blocks is one piece
+    of work, so a crowded band spreads over many tasks.  A group of many texts has
+    blocks of its own, which are not compared with each other.
+    """
+    sizes = bands.groupBy("band", "group").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("own", F.when(F.col("n") >= BLOCK_TEXTS, F.col("group")))
+    sets = (sizes.groupBy("band", "own").agg(F.ceil(F.sum("n") / BLOCK_TEXTS).alias("blocks"))
+            .groupBy("band").agg(F.collect_list(F.struct("own", "blocks")).alias("sets")))
+    number = lambda own, part: F.xxhash64("band", F.coalesce(own, F.lit(b"")), part)
+    mine = F.coalesce(*(F.get(F.filter("sets", own), F.lit(0)) for own in (
+        lambda s: s.own == F.col("group"), lambda s: s.own.isNull())))
+    rows = (bands.join(sets, "band").withColumn("mine", mine)
+            .withColumn("block", number(F.col("mine.own"), F.pmod(F.xxhash64("node"), F.col("mine.blocks"))))
+            .withColumn("set", F.explode(F.filter("sets", lambda s: s.own.isNull() | (s.own != F.col("group")))))
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("set.blocks") - 1)))
+            .withColumn("other", number(F.col("set.own"), F.col("part"))))
+    pieces = rows.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "group")
+
+    def compare(piece: pa.Table) -> pa.Table:
+        piece = piece.combine_chunks()
+        names = piece["group"].to_pylist()
+        group = np.unique(np.array([n.hex() for n in names]), return_inverse=True)[1]
+        block = piece["block"].to_numpy()
+        wanted = np.triu(group[:, None] != group[None, :])
+        if piece["low"][0] != piece["high"][0]:
+            wanted &= block[:, None] != block[None, :]
+        found = {(names[a], names[b]) for a, b in similar_pairs(piece["text"], wanted, weights, similarity)} if wanted.any() else set()
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return pieces.join(texts, "node").groupBy("low", "high").applyInArrow(compare, "a binary, b binary").distinct()
+
+
 def _divided(bands: DataFrame) -> DataFrame:
     """Rows (band, node, group) of the bands whose texts are in several groups."""
     several = bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
