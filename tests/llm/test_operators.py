@@ -18,7 +18,7 @@ from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import (
-    drop_near_duplicates, group_near_duplicates, shingle_weights, similar_pairs, weighted_jaccard)
+    drop_near_duplicates, frequent_shingles, group_near_duplicates, shingle_weights, similar_pairs, weighted_jaccard)
 from tidemark.llm.quality_model import fit_quality
 from tidemark.llm.shards import shard_by_bytes
 from tidemark.llm.token_counts import token_count
@@ -76,6 +76,14 @@ def test_every_similar_pair_of_a_large_family_is_grouped(spark):
     assert len(parted) <= 0.01 * len(pairs)
 
 
+def test_small_partitions_name_few_frequent_shingles(spark):
+    shared = prose(10)
+    texts = [f"{prose(20)} {shared}" if i % 20 == 0 else prose(30) for i in range(1000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(40)
+    assert 6 <= frequent_shingles(rows, 1000).count() < 50
+    assert 6 <= len(shingle_weights(rows).common) < 50
+
+
 def test_leaks_survive_edits_and_case(spark, docs, empty):
     item = prose(40)
     edited = item.split(" ")

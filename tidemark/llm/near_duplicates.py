@@ -56,27 +56,35 @@ def text_shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return text[at], hashes[at], np.diff(np.append(at, len(hashes)))
 
 
-def shingle_weights(docs: DataFrame, text: str = "text") -> Weights:
-    """Exact document frequencies of all shingles in at least 1 % of the documents.
+def frequent_shingles(texts: DataFrame, total: int) -> DataFrame:
+    """Hashes of all shingles that can be in ``COMMON_SHARE`` of the ``total`` texts.
 
-    A shingle in 1 % of all documents is in 1 % of at least one batch of them.
-    So a first pass names the shingles that are frequent within a batch, and a
-    second one counts those in all documents.  With n shingles in a text on
-    average, at most 100 n shingles can be common.
+    Each batch of texts names the shingles in half that share of it.  Where a
+    shingle isn't named, it adds up to less than half the share of all texts, so a
+    common one is named often enough to make up the other half.  With n shingles in
+    a text on average, at most 200 n pass, however small the batches are.
     """
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [text_shingles(*c)[1] for c in chunks(batch.column(0), lower=True)]
             hashes, times = np.unique(np.concatenate(own) if own else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[times >= COMMON_SHARE * len(batch.column(0))].view(np.int64))], ["hash"])
+            named = times >= COMMON_SHARE / 2 * len(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[named].view(np.int64)), pa.array(times[named])], ["hash", "n"])
+
+    return (texts.mapInArrow(frequent, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") >= COMMON_SHARE / 2 * total).select("hash"))
+
 
+def shingle_weights(docs: DataFrame, text: str = "text") -> Weights:
+    """Exact document frequencies of all shingles in at least 1 % of the documents.
+
+    A first pass names the few shingles that can be so common, and a second one
+    counts those in all documents.
+    """
     texts = docs.select(text)
     total = docs.count()
-    named = texts.mapInArrow(frequent, "hash long").groupBy("hash").agg(F.count("*").alias("batches"))
-    named = stored(named, "frequent-shingles")
-    # Those named by few small batches may be many; their counts are joined, not sent to every task.
-    hashes = np.sort(named.select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
+    hashes = np.sort(frequent_shingles(texts, total).toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros(len(hashes), np.int64)
