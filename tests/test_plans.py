@@ -37,6 +37,16 @@ def test_current_post_queries_read_only_needed_columns(spark, sf001):
     assert merged.count("Exchange hashpartitioning(id") == 1 and "hashpartitioning(id#" in merged
 
 
+def test_long_id_lists_come_in_parts_of_bounded_length(spark, sf001):
+    lists, sizes = {}, {}
+    for r in posts.author_post_id_parts(spark, sf001, part_posts=7).orderBy("author", "part").collect():
+        lists.setdefault(r.author, []).extend(r.post_ids)
+        sizes.setdefault(r.author, []).append(r.n_posts)
+    assert lists == {r.author: r.post_ids for r in posts.author_post_ids(spark, sf001).collect()}
+    assert max(map(len, sizes.values())) > 1
+    assert all(0 < own[-1] <= 7 and set(own[:-1]) <= {7} for own in sizes.values())
+
+
 def test_enrichment_is_one_narrow_projection(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "post_snapshots.parquet"))
     enriched = enrich_posts(clean_posts(raw, edited_policy="null"))

@@ -31,7 +31,7 @@ CASES = [
         "requests_left_join_post_counts", "late_post_arrivals", "title_length_band_row_function",
         "engagement_rate_vectorized", "score_centered_by_community",
         "merge_snapshots_into_current_posts", "author_activity_summary", "author_churn_by_month",
-        "author_post_ids",
+        "author_post_ids", "author_post_id_parts",
         "rank_posts_by_score", "dense_rank_posts_by_score", "top_k_posts_by_score",
         "top_posts_in_period", "post_score_growth", "report_viral_posts",
         "report_best_hour", "report_content_performance", "report_monthly_trend",

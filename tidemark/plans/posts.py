@@ -25,7 +25,7 @@ from tidemark.operators.cleaning import clean_posts
 from tidemark.operators.enrichment import SYSTEM_AUTHORS, enrich_posts
 from tidemark.operators.ranking import rank_by_value
 from tidemark.operators.relational import (average_numeric, bounded_broadcast, describe_numbers,
-                                           pick_per_key, pivot_sum, top_n_per_group)
+                                           number_within_groups, pick_per_key, pivot_sum, top_n_per_group)
 from tidemark.operators.udfs import center_by_group, engagement_rate_batches, title_band_row
 from tidemark.schemas import CLEAN_POST_COLUMNS, CLEAN_POST_ROW_DDL, POST_FIELDS
 from tidemark.session import checkpoint_root, use_utc
@@ -282,6 +282,19 @@ def author_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("n_posts", F.size("post_ids").cast("bigint")))
 
 
+def author_post_id_parts(spark: SparkSession, data_dir: str, part_posts: int = 10_000) -> DataFrame:
+    """Per author, the sorted ids of their current posts in parts of ``part_posts``.
+
+    Part 0 has an author's first ids, and only the last part may be shorter.  No
+    row or task holds all ids of an author, however many posts they have.
+    """
+    ps, lf = load_posts(spark, data_dir)
+    numbered = number_within_groups(current_posts(ps, lf, ("id", "author")), ["author"], [F.col("id")], name="number")
+    part = F.floor((F.col("number") - 1) / part_posts).cast("int")
+    return (numbered.groupBy("author", part.alias("part")).agg(F.sort_array(F.collect_list("id")).alias("post_ids"))
+            .withColumn("n_posts", F.size("post_ids").cast("bigint")))
+
+
 def rank_posts_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global rank of current posts by score (gaps after ties, NULL last)."""
     return rank_by_value(current_scores(spark, data_dir), "score", descending=True, dense=False, rank_name="rank")
@@ -708,6 +721,12 @@ AUTHOR_POST_IDS_SQL = "WITH " + _CURRENT + """
 SELECT author, list_sort(list(id)) AS post_ids, CAST(count(*) AS BIGINT) AS n_posts
 FROM cur GROUP BY author"""
 
+AUTHOR_POST_ID_PARTS_SQL = "WITH " + _CURRENT + """,
+numbered AS (SELECT author, id, row_number() OVER (PARTITION BY author ORDER BY id) AS number FROM cur)
+SELECT author, CAST((number - 1) // 10000 AS INTEGER) AS part, list_sort(list(id)) AS post_ids,
+       CAST(count(*) AS BIGINT) AS n_posts
+FROM numbered GROUP BY ALL"""
+
 RANK_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
 SELECT id, score, CAST(rank() OVER (ORDER BY score DESC NULLS LAST) AS INTEGER) AS rank FROM cur"""
 
