@@ -38,13 +38,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that small sources weigh more, in random order."""
-    return mix_sources(docs).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Repeat documents so that small sources weigh more, in random order.
+
+    The last column is the copy's number, by which the shards part the copies."""
+    mixed = mix_sources(docs)
+    return mixed.select(*(F.col(f"`{c}`") for c in mixed.columns[:len(docs.columns) + 1]))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into training shards of near-equal bytes."""
-    return shard_by_bytes(docs, SHARDS)
+    """Deal the documents and their copies into training shards of near-equal bytes."""
+    copy = docs.columns[-1]
+    return shard_by_bytes(docs, SHARDS, copy=copy).drop(copy)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm.contamination import mark_contaminated
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.licenses import scan_licenses
@@ -118,6 +119,17 @@ def test_shards_are_even_and_slots_gapless(spark, docs, empty):
     assert shard_by_bytes(empty, 3).count() == 0
 
 
+def test_copies_of_a_document_spread_over_the_shards(spark):
+    rows = [(i, f"text {i}", "a", n) for i in range(20) for n in range(40)]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
+    out = corpus_pipeline.cut_into_shards(spark, mixed, "")
+    assert out.columns == ["doc_id", "text", "source", "shard", "slot"]
+    shards = {}
+    for r in out.collect():
+        shards.setdefault(r.doc_id, []).append(r.shard)
+    assert all(len(own) == 40 and len(set(own)) > 3 for own in shards.values())
+
+
 def test_mixing_reaches_the_target_shares(spark, docs, empty):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rare").otherwise("hot").alias("source"))
     n = Counter(r.source for r in mix_sources(many, weights={"rare": 1, "hot": 1}).collect())

@@ -75,7 +75,7 @@ def splitters(rows: DataFrame, parts: int, tolerance: float) -> tuple[list[int],
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
-                   tolerance: float = 0.005, part_bytes: int = 64 << 20) -> DataFrame:
+                   tolerance: float = 0.005, part_bytes: int = 64 << 20, copy: str | None = None) -> DataFrame:
     """Put documents into ``shards`` shards of near-equal bytes, in random order.
 
     Documents are sorted by a hash of key and text, so sources, copies and long
@@ -84,10 +84,11 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     that never hold two shards.  Adds ``shard`` and ``slot``, the row's number
     from 0 within its shard (with underscores before them where ``docs`` has such
     columns).  NULL keys and texts are hashed like values; rows equal in key and
-    text stay side by side.  An empty table gives an empty table.
+    text stay side by side, unless ``copy`` names a column that numbers them: then
+    it is hashed too, and copies spread like other rows.  An empty table gives an empty table.
     """
     shard, slot, part, order = (free_name(docs, x) for x in ("shard", "slot", "part", "order_key"))
-    hashed = F.xxhash64(F.col(key), F.col(text))
+    hashed = F.xxhash64(*(F.col(f"`{c}`") for c in (key, text, copy) if c is not None))
     rows = docs.select(hashed.alias("key"), text_bytes(F.col(text)).alias("size"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     per_shard = max(1, ceil(total / shards / part_bytes))
