@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import mark_contaminated
+from tidemark.llm.filter_audit import audit_filters
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
@@ -97,3 +98,8 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read_documents(spark, data_dir)).select(
         "doc_id", "dropped_lines", F.octet_length("clean_text").cast("long").alias("clean_bytes"),
         F.crc32("clean_text").alias("clean_crc32"))
+
+
+def audit_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
