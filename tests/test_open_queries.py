@@ -32,7 +32,7 @@ def test_approx_distinct_authors_within_five_percent(spark, path):
 def test_approx_quantiles_within_one_percent_of_rank(spark, path):
     got = posts.approx_score_quantiles_by_content_type(spark, path).collect()
     con = duck(path)
-    rows = con.execute(posts._ENRICHED + "SELECT content_type, score FROM enriched WHERE score IS NOT NULL").fetchall()
+    rows = con.execute(posts.ENRICHED_ROWS_SQL + "SELECT content_type, score FROM enriched WHERE score IS NOT NULL").fetchall()
     by_type: dict[str, list[int]] = {}
     for ctype, score in rows:
         by_type.setdefault(ctype, []).append(score)
