@@ -14,6 +14,7 @@ from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import group_near_duplicates
+from tidemark.llm.phrases import mine_phrases
 from tidemark.llm.quality_model import fit_quality
 from tidemark.llm.shards import shard_by_bytes, text_bytes
 from tidemark.llm.tables import read_documents
@@ -103,3 +104,8 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each source, in every order."""
     return audit_filters(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collocations of each language of the documents."""
+    return mine_phrases(read_documents(spark, data_dir))
