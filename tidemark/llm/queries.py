@@ -14,6 +14,7 @@ from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import group_near_duplicates
+from tidemark.llm.passages import cut_repeated_passages
 from tidemark.llm.phrases import mine_phrases
 from tidemark.llm.quality_model import fit_quality
 from tidemark.llm.shards import shard_by_bytes, text_bytes
@@ -109,3 +110,11 @@ def audit_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collocations of each language of the documents."""
     return mine_phrases(read_documents(spark, data_dir))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in earlier ones, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
