@@ -25,7 +25,7 @@ CHUNK_BYTES = 1 << 18
 #: A repeating text has one name for all its windows; its segments are cut after so many.
 SEGMENT_WINDOWS = 256
 #: Names that a task compares at a time, and bytes of segments.
-BUCKET_NAMES, BATCH_BYTES = 4 << 20, 8 << 20
+BUCKET_NAMES, BATCH_BYTES = 1 << 19, 8 << 20
 #: A name in more documents than this has each of its windows travel on its own.
 CROWD = 100_000
 LAST = (1 << 63) - 1
