@@ -25,7 +25,7 @@ CHUNK_BYTES = 1 << 18
 #: A repeating text has one name for all its windows; its segments are cut after so many.
 SEGMENT_WINDOWS = 256
 #: Names that a task compares at a time, and bytes of segments.
-BUCKET_NAMES, BATCH_BYTES = 1 << 19, 8 << 20
+BUCKET_NAMES, BATCH_BYTES = 1 << 16, 8 << 20
 #: A name in more documents than this has each of its windows travel on its own.
 CROWD = 100_000
 LAST = (1 << 63) - 1
@@ -362,10 +362,10 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     facts = (shared_names(slim, length, crowded).withColumn("first", F.lit(False)).unionByName(firsts)
              .groupBy("key").agg(F.collect_list("name").alias("names"), F.max("first").alias("first")))
     facts = stored(facts, "shared-names")
-    # Both uses of the texts below start from this one exchange.
+    # Both uses of the texts below start from this one exchange, so neither filters them.
     placed = docs.repartition(F.col(key))
-    texts = placed.filter(F.col(key).isNotNull()).join(facts, placed[key] == facts["key"], "left").select(
-        placed[key].cast("long").alias("key"), F.coalesce(placed[text], F.lit("")).alias("text"), F.xxhash64(placed[text]).alias("row"),
+    texts = placed.join(facts, placed[key] == facts["key"], "left").select(
+        F.coalesce(placed[key].cast("long"), F.lit(LAST)).alias("key"), F.coalesce(placed[text], F.lit("")).alias("text"), F.xxhash64(placed[text]).alias("row"),
         F.coalesce("names", F.array().cast("array<long>")).alias("names"), F.coalesce("first", F.lit(False)).alias("first"))
     spans = (_compare(_segments(texts, length, crowded), length)
              .groupBy("key", "row").agg(F.collect_list(F.struct("at", "upto")).alias("spans")))
