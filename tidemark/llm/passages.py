@@ -368,11 +368,10 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.coalesce(placed[key].cast("long"), F.lit(LAST)).alias("key"), F.coalesce(placed[text], F.lit("")).alias("text"), F.xxhash64(placed[text]).alias("row"),
         F.coalesce("names", F.array().cast("array<long>")).alias("names"), F.coalesce("first", F.lit(False)).alias("first"))
     spans = (_compare(_segments(texts, length, crowded), length)
-             .groupBy("key", "row").agg(F.collect_list(F.struct("at", "upto")).alias("spans")))
-    own_key, own_row, own_spans = (free_name(docs, x) for x in ("span_key", "span_row", "spans"))
-    joined = placed.join(spans.toDF(own_key, own_row, own_spans),
-                         (placed[key] == F.col(own_key)) & (F.xxhash64(placed[text]) == F.col(own_row)), "left")
-    cut = free_name(docs, "cut")
-    return joined.withColumn(cut, without_spans(F.col(text), F.col(own_spans))).select(
+             .groupBy("key").agg(F.collect_list(F.struct("row", "at", "upto")).alias("spans")))
+    own_key, own_spans, cut = (free_name(docs, x) for x in ("span_key", "spans", "cut"))
+    joined = placed.join(spans.toDF(own_key, own_spans), placed[key] == F.col(own_key), "left")
+    own = F.filter(own_spans, lambda span: span.row == F.xxhash64(F.col(text)))
+    return joined.withColumn(cut, without_spans(F.col(text), own)).select(
         *(F.col(f"`{c}`") for c in docs.columns), F.col(f"{cut}.removed").alias(free_name(docs, "removed")),
         F.col(f"{cut}.kept").alias(free_name(docs, "kept")))
