@@ -40,13 +40,27 @@ def test_daily_ingest_matches_sql_and_rerun_adds_nothing(spark, data_root, scrat
     landed = first.count()
     again = jobs.ingest_daily_top_posts(spark, raw_zone_rows(ps, lf), requests, out)
     assert again.count() == landed
-    one_extract = [d for d in os.listdir(out) if d.startswith("community=")][0]
-    day_dirs = os.listdir(f"{out}/{one_extract}")
-    files = [f for f in os.listdir(f"{out}/{one_extract}/{day_dirs[0]}")
+    run = [d for d in os.listdir(out) if d.startswith("run=")][0]
+    one_extract = [d for d in os.listdir(f"{out}/{run}") if d.startswith("community=")][0]
+    day_dirs = os.listdir(f"{out}/{run}/{one_extract}")
+    files = [f for f in os.listdir(f"{out}/{run}/{one_extract}/{day_dirs[0]}")
              if not f.startswith(".")]
     assert files  # each extract folder holds its CSV
 
 
+def test_daily_rerun_leaves_no_stale_extract(spark, sf001, scratch):
+    ps, lf = load_posts(spark, sf001)
+    zone, out = raw_zone_rows(ps, lf).where("run_date < '2023-01-15'"), f"{scratch}/daily"
+    requests = spark.read.parquet(f"{sf001}/extract_requests.parquet").where("enabled")
+    first = spark_rows(jobs.ingest_daily_top_posts(spark, zone, requests, out))
+    community, day = first[0][11], first[0][13]
+    fewer = requests.where(F.col("community") != community)
+    one_day = spark_rows(jobs.ingest_daily_top_posts(spark, zone, fewer, out, [day]))
+    assert Counter(one_day) == Counter(r for r in first if (r[11], r[13]) != (community, day))
+    every_day = spark_rows(jobs.ingest_daily_top_posts(spark, zone, fewer, out))
+    assert Counter(every_day) == Counter(r for r in first if r[11] != community)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_merge_batches_equal_single_merge_and_replay_is_noop(spark, data_root, scratch, dataset):
     sf001 = os.path.join(data_root, dataset)

@@ -23,7 +23,8 @@ CASES = [
         "device_events_for_device", "device_events_with_view", "drop_empty_device_events",
         "device_log_range_count", "unified_device_timeline", "device_clock_drift",
         "device_daily_event_counts", "dedup_device_events", "device_event_type_pivot",
-        "device_most_common_package", "device_log_error_rate", "device_sessions")
+        "device_most_common_package", "device_log_error_rate", "device_sessions",
+        "errors_with_last_app_event", "app_usage_time_by_day")
 ] + [
     (posts, n) for n in (
         "clean_raw_posts", "append_manual_posts", "clean_then_dedupe_posts",
@@ -37,8 +38,12 @@ CASES = [
         "report_best_hour", "report_content_performance", "report_monthly_trend",
         "hourly_posting_heatmap", "community_content_score_pivot", "raw_zone_file_audit",
         "superseded_landings", "missing_daily_extracts", "landing_latency_by_community",
-        "score_velocity_by_day")
-] + [(storage, "posts_quality_report")]
+        "score_velocity_by_day", "related_communities_by_authors", "title_word_trend_by_month")
+] + [
+    (storage, n) for n in (
+        "posts_quality_report", "build_post_version_history", "compact_raw_zone", "purge_withdrawn_posts",
+        "load_device_log_table")
+]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

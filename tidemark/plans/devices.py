@@ -7,12 +7,13 @@ Each function takes ``(spark, data_dir, ...)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import (DAY_FIRST_FORMAT, epoch_millis_to_utc, parse_local_time,
                                       shift, within_local_range)
 from tidemark.operators.relational import count_matching, distinct_with_copies, mode_per_key, sessionize
+from tidemark.operators.timelines import last_event_before, with_next_time
 from tidemark.schemas import DEVICE_EVENT_DDL
 from tidemark.session import use_utc
 from tidemark.sources.files import read_csv
@@ -46,6 +47,13 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "device_log")
 
 
+def device_log_time(devicetime: Column) -> Column:
+    """UTC wall-clock time of a log line's local time text, which is written year
+    first, with or without milliseconds, or day first; NULL if it can't be read."""
+    local = F.coalesce(parse_local_time(devicetime), parse_local_time(devicetime, DAY_FIRST_FORMAT))
+    return shift(local, hours=-LOCAL_OFFSET_HOURS, minutes=-LOCAL_OFFSET_MINUTES)
+
+
 def device_events_for_device(spark: SparkSession, data_dir: str,
                              registration_id: str = "KQZVD40517") -> DataFrame:
     """All events of one device, through a named view and parameterized SQL."""
@@ -167,6 +175,47 @@ def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
         F.count(F.lit(1)).alias("events")).drop("session")
 
 
+def errors_with_last_app_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every error line with the last event of its device before it, to find the
+    app behind the error.
+
+    Of events at the same time the one with the greatest event_time counts, then
+    the smallest package and type.  Lines without a readable time or an earlier
+    event stay, with NULLs."""
+    lines = log_lines(spark, data_dir).where(F.col("level") == "ERROR").select(
+        "registration_id", device_log_time(F.col("devicetime")).alias("at"), "component", "message")
+    typed = events(spark, data_dir).where(F.col("event_type").isNotNull()).select(
+        "registration_id", epoch_millis_to_utc(F.col("timestamp")).alias("at"), "event_time", "package_name", "event_type")
+    preferred = [F.col("event_time").asc(), F.col("package_name").desc_nulls_first(), F.col("event_type").desc()]
+    found = last_event_before(lines, typed, "registration_id", "at", preferred)
+    millis = lambda c: F.unix_millis(F.col(c).cast("timestamp"))
+    return found.select("registration_id", F.col("at").alias("logged_at"), "component", "message",
+                        F.col("event.at").alias("event_at"), "event.package_name", "event.event_type",
+                        (millis("at") - millis("event.at")).alias("gap_ms"))
+
+
+DAY_MS = 86_400_000
+
+
+def app_usage_time_by_day(spark: SparkSession, data_dir: str, longest_minutes: int = 30) -> DataFrame:
+    """Per device, UTC day and app, how long the app was on screen.
+
+    An app is in use from its window change until the device's next one, for
+    ``longest_minutes`` at most; use across midnight counts for both days.  Of
+    changes at the same time the smallest package counts."""
+    changes = (events(spark, data_dir)
+               .where((F.col("event_type") == "TYPE_WINDOW_STATE_CHANGED") & F.col("package_name").isNotNull())
+               .groupBy("registration_id", F.col("timestamp").alias("start")).agg(F.min("package_name").alias("package_name")))
+    latest = F.col("start") + longest_minutes * 60_000
+    used = with_next_time(changes, "registration_id", "start").withColumn("end", F.least(latest, "next_at"))  # skips NULL
+    day = lambda ms: F.floor(ms / DAY_MS).cast("int")
+    by_day = used.withColumn("day", F.explode(F.sequence(day(F.col("start")), day(F.col("end") - 1))))
+    begins = F.col("day").cast("long") * DAY_MS
+    return (by_day.groupBy("registration_id", F.date_from_unix_date("day").alias("usage_date"), "package_name")
+            .agg(F.sum(F.least(F.col("end"), begins + DAY_MS) - F.greatest(F.col("start"), begins)).alias("used_ms"),
+                 F.count_if(F.col("start") >= begins).alias("screen_changes")))
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the device queries, over a view per table.
 
@@ -266,3 +315,28 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY registration_id ORDER BY eve
 SELECT registration_id, min(event_at) AS session_start, max(event_at) AS last_event_at,
        count(*) AS events
 FROM s GROUP BY registration_id, sid"""
+
+DEVICE_LOG_TIME_SQL = """(try_strptime(trim(devicetime), ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S'])
+  - INTERVAL '5 hours 30 minutes')"""
+
+ERRORS_WITH_LAST_APP_EVENT_SQL = f"""
+WITH e AS (
+  SELECT registration_id, "timestamp" AS ts, package_name, event_type FROM device_events WHERE event_type IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY registration_id, "timestamp"
+                             ORDER BY event_time DESC, package_name ASC NULLS LAST, event_type) = 1),
+l AS (SELECT registration_id, {DEVICE_LOG_TIME_SQL} AS logged_at, component, message FROM device_log WHERE level = 'ERROR')
+SELECT l.registration_id, logged_at, component, message, make_timestamp(ts * 1000) AS event_at, package_name, event_type,
+       epoch_ms(logged_at) - ts AS gap_ms
+FROM l ASOF LEFT JOIN e ON l.registration_id = e.registration_id AND epoch_ms(l.logged_at) >= e.ts
+"""
+
+APP_USAGE_TIME_BY_DAY_SQL = """
+WITH c AS (SELECT registration_id, "timestamp" AS s, min(package_name) AS package_name FROM device_events
+           WHERE event_type = 'TYPE_WINDOW_STATE_CHANGED' AND package_name IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT *, least(s + 1800000, lead(s) OVER (PARTITION BY registration_id ORDER BY s)) AS e FROM c),
+d AS (SELECT *, unnest(range(s // 86400000, (e - 1) // 86400000 + 1)) AS day FROM u)
+SELECT registration_id, DATE '1970-01-01' + CAST(day AS INTEGER) AS usage_date, package_name,
+       CAST(sum(least(e, (day + 1) * 86400000) - greatest(s, day * 86400000)) AS BIGINT) AS used_ms,
+       count(*) FILTER (WHERE s >= day * 86400000) AS screen_changes
+FROM d GROUP BY 1, 2, 3
+"""

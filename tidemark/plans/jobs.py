@@ -19,7 +19,6 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,8 @@ from tidemark.plans.posts import CURRENT_COLUMNS, MAX_BROADCAST_FILES, accepted
 from tidemark.schemas import (CLEAN_POST_DDL, ENRICHED_COLUMNS, PARTITION_COLUMNS, POST_FIELDS,
                               RAW_POST_DDL)
 from tidemark.session import checkpoint_root, use_utc
-from tidemark.sources.files import CSV_DIALECT, read_csv, read_csv_inferred
+from tidemark.sources.files import read_csv, read_csv_inferred, write_csv
+from tidemark.sources.versions import read_or_none
 
 
 class UsageError(ValueError):
@@ -41,20 +41,22 @@ class UsageError(ValueError):
 # ------------------------------------------------------- CSV to Parquet
 
 def convert_csv_to_parquet(spark: SparkSession, args: Sequence[str],
-                           overwrite: bool = False) -> tuple[DataFrame, int]:
+                           overwrite: bool = False, multiline: bool = True) -> tuple[DataFrame, int]:
     """``args`` = (input folder, output folder).
 
     Reads headed CSV with inferred types, adds ``current_date``: the clock
     at the start of the run, equal on every row; writes Parquet (failing
     when the output exists unless ``overwrite``).  The row count is taken
     by an observation during the write, so the data is scanned once after
-    inference.  Returns the written table and the count.
+    inference.  ``multiline`` allows line breaks inside quoted fields, but then
+    each file is one task; turn it off for large files that hold none.  Returns
+    the written table and the count.
     """
     if len(args) != 2 or not all(isinstance(a, str) and a.strip() for a in args):
         raise UsageError("usage: convert_csv_to_parquet <input-folder> <output-folder>")
     source, target = args
     started = dt.datetime.now(dt.timezone.utc)
-    stamped = read_csv_inferred(spark, source).withColumn(
+    stamped = read_csv_inferred(spark, source, multiline=multiline).withColumn(
         "current_date", F.lit(started).cast("timestamp"))
     counter = Observation("converted_rows")
     counted = stamped.observe(counter, F.count(F.lit(1)).alias("rows"))
@@ -97,9 +99,16 @@ def select_daily_top_posts(zone: DataFrame, requests: DataFrame) -> DataFrame:
     return cleaned.select(*POST_FIELDS, *EXTRACT_KEYS)
 
 
-def land_daily_csv(rows: DataFrame, out_root: str) -> None:
-    """One headed CSV per (community, time_filter, run_date) folder; a rerun
-    replaces only the run dates it writes.
+def _daily_runs(out_root: str) -> str:
+    return f"{out_root.rstrip('/')}/_runs"
+
+
+def land_daily_csv(rows: DataFrame, out_root: str, run_dates: Sequence[dt.date] | None = None) -> None:
+    """One headed CSV per (community, time_filter, run_date) folder.
+
+    Each run writes below a folder of its own and then records which run dates it
+    covers (all when ``run_dates`` is None).  For those dates readers take this run
+    alone, so an extract that no longer gets rows disappears.
 
     Rows are clustered on a hash of the extract keys into a fixed number of
     tasks (one per shuffle partition): each extract lands in exactly one
@@ -107,14 +116,33 @@ def land_daily_csv(rows: DataFrame, out_root: str) -> None:
     parallel.  Clustering on the keys themselves would be folded into the
     ranking's shuffle and then coalesced into few tasks for small days.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = rows.repartition(tasks, F.xxhash64(*EXTRACT_KEYS))
-    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*EXTRACT_KEYS).options(**CSV_DIALECT).option("emptyValue", '""').csv(out_root))
+    run = uuid.uuid4().hex
+    write_csv(clustered, f"{out_root.rstrip('/')}/run={run}", partition_by=EXTRACT_KEYS)
+    log = read_or_none(spark, _daily_runs(out_root))
+    number = 1 if log is None else log.agg(F.max("number")).first()[0] + 1
+    covered = [(number, run, day) for day in (run_dates if run_dates is not None else [None])]
+    (spark.createDataFrame(covered, "number int, run string, run_date date").coalesce(1)
+     .write.mode("append").parquet(_daily_runs(out_root)))
 
 
 def read_landed_daily(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_csv(spark, out_root, LANDED_DDL)
+    """The landed rows of each run date's latest run."""
+    whole, dated = None, {}
+    for entry in sorted(spark.read.parquet(_daily_runs(out_root)).collect(), key=lambda r: r.number):
+        if entry.run_date is None:
+            whole, dated = entry.run, {}
+        else:
+            dated[entry.run_date] = entry.run
+    landed = read_csv(spark, out_root, LANDED_DDL + ", run string").where(F.col("run").isin(*{whole, *dated.values()} - {None}))
+    latest = F.lit(whole)
+    if dated:  # a row per run date
+        days = spark.createDataFrame(list(dated.items()), "run_date date, _latest string")
+        landed = landed.join(F.broadcast(days), "run_date", "left")
+        latest = F.coalesce("_latest", F.lit(whole))
+    return landed.where(F.col("run") == latest).select(*POST_FIELDS, *EXTRACT_KEYS)
 
 
 def ingest_daily_top_posts(spark: SparkSession, zone: DataFrame, requests: DataFrame,
@@ -126,7 +154,7 @@ def ingest_daily_top_posts(spark: SparkSession, zone: DataFrame, requests: DataF
     use_utc(spark)
     if run_dates is not None:
         zone = zone.where(F.col("run_date").isin(list(run_dates)))
-    land_daily_csv(select_daily_top_posts(zone, requests), out_root)
+    land_daily_csv(select_daily_top_posts(zone, requests), out_root, run_dates)
     return read_landed_daily(spark, out_root)
 
 
@@ -228,13 +256,6 @@ def refresh_partitions(spark: SparkSession, name: str) -> None:
 
 # --------------------------------------------------- current-post upsert
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _merge_log(table_path: str) -> str:
     return table_path.rstrip("/") + "/_merged_files"
 
@@ -244,7 +265,7 @@ def _version_path(table_path: str, version: int) -> str:
 
 
 def current_version(spark: SparkSession, table_path: str) -> int | None:
-    log = _read_or_none(spark, _merge_log(table_path))
+    log = read_or_none(spark, _merge_log(table_path))
     if log is None:
         return None
     return log.agg(F.max("version")).first()[0]
@@ -274,7 +295,7 @@ def merge_batch(spark: SparkSession, table_path: str, snapshots: DataFrame,
     checkpoint_root(spark)
     version = current_version(spark, table_path)
     files = landed_files.where(accepted(F.col("path"))).select("file_id", "landed_at")
-    log = _read_or_none(spark, _merge_log(table_path))
+    log = read_or_none(spark, _merge_log(table_path))
     if log is not None:
         files = files.join(log.select("file_id"), "file_id", "left_anti")
     batch = snapshots.join(bounded_broadcast(files, MAX_BROADCAST_FILES, bound_by=landed_files),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import epoch_seconds_to_utc, ntz_literal
-from tidemark.operators.cleaning import clean_posts
+from tidemark.operators.cleaning import MISSING_TEXT, clean_posts
 from tidemark.operators.enrichment import SYSTEM_AUTHORS, enrich_posts
 from tidemark.operators.ranking import rank_by_value
 from tidemark.operators.relational import (average_numeric, bounded_broadcast, describe_numbers,
@@ -559,6 +559,54 @@ def score_velocity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
                        (-F.col("b.neg_rate")).alias("score_per_hour"), "pairs")
 
 
+def related_communities_by_authors(spark: SparkSession, data_dir: str, slice_communities: int = 1000) -> DataFrame:
+    """Pairs of communities that share authors, with the Jaccard similarity of their
+    authors, to find communities worth extracting.
+
+    An author counts once per community; withdrawn, missing and bot authors don't
+    count.  Pairs are counted in each task before the exchange.  An author in very
+    many communities is dealt over several tasks, in slices of ``slice_communities``."""
+    ps, lf = load_posts(spark, data_dir)
+    checkpoint_root(spark)
+    members = (current_posts(ps, lf, ("id", "author", "community"))
+               .where(~F.col("author").isin(*SYSTEM_AUTHORS, MISSING_TEXT) & F.col("community").isNotNull())
+               .select("author", "community").distinct().checkpoint())
+    authors = members.groupBy("community").agg(F.count("*").alias("n"))
+    shared = (members.groupBy("author").agg(F.count("*").alias("k")).where("k > 1")
+              .select("author", F.ceil(F.col("k") / slice_communities).cast("int").alias("slices")))
+    several = members.join(shared, "author")
+    left = several.select("author", F.pmod(F.xxhash64("community"), "slices").cast("int").alias("slice"), F.col("community").alias("community_a"))
+    right = several.select("author", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("community").alias("community_b"))
+    pairs = (left.join(right, ["author", "slice"]).where("community_a < community_b")
+             .groupBy("community_a", "community_b").agg(F.count("*").alias("shared_authors")))
+    size = lambda side: authors.select(F.col("community").alias(f"community_{side}"), F.col("n").alias(f"authors_{side}"))
+    return (pairs.join(size("a"), "community_a").join(size("b"), "community_b")
+            .select("community_a", "community_b", "authors_a", "authors_b", "shared_authors",
+                    (F.col("shared_authors") / (F.col("authors_a") + F.col("authors_b") - F.col("shared_authors"))).alias("similarity")))
+
+
+def title_word_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of creation and title word, the posts with that word, their share of
+    the month's posts and the word's share in the month before.
+
+    Words are runs of letters, marks and digits in lower case.  The earlier share is
+    0 if that month has posts without the word and NULL if it has no posts at all."""
+    ps, lf = load_posts(spark, data_dir)
+    checkpoint_root(spark)
+    titles = (current_posts(ps, lf, ("id", "title", "created_utc"))
+              .where(F.col("created_utc").isNotNull() & (F.col("title") != MISSING_TEXT))
+              .select(F.trunc(F.to_date("created_utc"), "month").alias("month"), "title").checkpoint())
+    months = titles.groupBy("month").agg(F.count("*").alias("all_posts"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"([\p{L}\p{M}\p{Nd}]+)")))
+    counts = titles.select("month", F.explode(words).alias("word")).groupBy("month", "word").agg(F.count("*").alias("posts"))
+    known = months.join(months.select(F.add_months("month", 1).alias("month"), F.lit(0.0).alias("no_word")), "month", "left")
+    shares = counts.join(bounded_broadcast(known), "month").withColumn("share", F.col("posts") / F.col("all_posts"))
+    earlier = Window.partitionBy("word").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    return shares.select("month", "word", "posts", "share",
+                         F.when(follows, F.lag("share").over(earlier)).otherwise(F.col("no_word")).alias("previous_share"))
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the post queries, over a view per table.
 # Shared pieces: the raw zone, the clean projection and the enrichment rules.
@@ -622,7 +670,7 @@ _ENRICHED_SELECT = """
 
 ENRICHED_ROWS_SQL = "WITH " + _ZONE + ",\n" + _clean_sql("zone", "zclean") + ",\nenriched AS (" + _ENRICHED_SELECT + ")\n"
 
-_CURRENT = """cand AS (
+CURRENT_POSTS_SQL = """cand AS (
   SELECT p.*, l.landed_at FROM post_snapshots p JOIN landed_files l ON p.file_id = l.file_id
   WHERE l.path LIKE '%.csv'),
 """ + _clean_sql("cand", "ccand", edited="null").replace(
@@ -697,16 +745,16 @@ SELECT id, file_id, community, score,
        score - avg(score) OVER (PARTITION BY community) AS centered_score
 FROM clean""")
 
-MERGE_SNAPSHOTS_INTO_CURRENT_POSTS_SQL = "WITH " + _CURRENT + "SELECT * FROM cur"
+MERGE_SNAPSHOTS_INTO_CURRENT_POSTS_SQL = "WITH " + CURRENT_POSTS_SQL + "SELECT * FROM cur"
 
-AUTHOR_ACTIVITY_SUMMARY_SQL = "WITH " + _CURRENT + """
+AUTHOR_ACTIVITY_SUMMARY_SQL = "WITH " + CURRENT_POSTS_SQL + """
 SELECT author, count(*) AS posts, CAST(sum(score) AS BIGINT) AS total_score, max(score) AS max_score,
        count(DISTINCT community) AS communities,
        CASE WHEN author IN ('[deleted]', '[removed]', 'AutoModerator') THEN 'system'
             ELSE 'active' END AS author_status
 FROM cur GROUP BY author"""
 
-AUTHOR_CHURN_BY_MONTH_SQL = "WITH " + _CURRENT + """,
+AUTHOR_CHURN_BY_MONTH_SQL = "WITH " + CURRENT_POSTS_SQL + """,
 active AS (
   SELECT DISTINCT community, author, CAST(date_trunc('month', created_utc) AS DATE) AS month FROM cur
   WHERE created_utc IS NOT NULL AND author NOT IN ('[deleted]', '[removed]', 'AutoModerator', 'None'))
@@ -717,27 +765,27 @@ SELECT community, month, count(*) AS authors,
                                     AND e.author = a.author AND e.month > a.month)) AS last_seen_authors
 FROM active a GROUP BY community, month"""
 
-AUTHOR_POST_IDS_SQL = "WITH " + _CURRENT + """
+AUTHOR_POST_IDS_SQL = "WITH " + CURRENT_POSTS_SQL + """
 SELECT author, list_sort(list(id)) AS post_ids, CAST(count(*) AS BIGINT) AS n_posts
 FROM cur GROUP BY author"""
 
-AUTHOR_POST_ID_PARTS_SQL = "WITH " + _CURRENT + """,
+AUTHOR_POST_ID_PARTS_SQL = "WITH " + CURRENT_POSTS_SQL + """,
 numbered AS (SELECT author, id, row_number() OVER (PARTITION BY author ORDER BY id) AS number FROM cur)
 SELECT author, CAST((number - 1) // 10000 AS INTEGER) AS part, list_sort(list(id)) AS post_ids,
        CAST(count(*) AS BIGINT) AS n_posts
 FROM numbered GROUP BY ALL"""
 
-RANK_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
+RANK_POSTS_BY_SCORE_SQL = "WITH " + CURRENT_POSTS_SQL + """
 SELECT id, score, CAST(rank() OVER (ORDER BY score DESC NULLS LAST) AS INTEGER) AS rank FROM cur"""
 
-DENSE_RANK_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
+DENSE_RANK_POSTS_BY_SCORE_SQL = "WITH " + CURRENT_POSTS_SQL + """
 SELECT id, score, CAST(dense_rank() OVER (ORDER BY score DESC NULLS LAST) AS INTEGER) AS dense_rank
 FROM cur"""
 
-TOP_K_POSTS_BY_SCORE_SQL = "WITH " + _CURRENT + """
+TOP_K_POSTS_BY_SCORE_SQL = "WITH " + CURRENT_POSTS_SQL + """
 SELECT id, title, community, score FROM cur ORDER BY score DESC NULLS LAST, id ASC LIMIT 10"""
 
-TOP_POSTS_IN_PERIOD_SQL = "WITH " + _CURRENT + """
+TOP_POSTS_IN_PERIOD_SQL = "WITH " + CURRENT_POSTS_SQL + """
 SELECT community, CAST(rn AS INTEGER) AS rank, id, score, created_utc FROM (
   SELECT *, row_number() OVER (PARTITION BY community ORDER BY score DESC NULLS LAST, id ASC) AS rn
   FROM cur
@@ -902,3 +950,22 @@ SELECT community, run_date, id, rate AS score_per_hour, n AS pairs FROM (
          row_number() OVER (PARTITION BY community, run_date ORDER BY rate DESC, id ASC) AS rn
   FROM v)
 WHERE rn = 1"""
+
+RELATED_COMMUNITIES_BY_AUTHORS_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+m AS (SELECT DISTINCT author, community FROM cur WHERE author NOT IN ('[deleted]', '[removed]', 'AutoModerator', 'None')),
+n AS (SELECT community, count(*) AS n FROM m GROUP BY 1),
+p AS (SELECT a.community AS community_a, b.community AS community_b, count(*) AS shared_authors
+      FROM m a JOIN m b ON a.author = b.author AND a.community < b.community GROUP BY 1, 2)
+SELECT community_a, community_b, a.n AS authors_a, b.n AS authors_b, shared_authors,
+       shared_authors / (a.n + b.n - shared_authors) AS similarity
+FROM p JOIN n a ON a.community = community_a JOIN n b ON b.community = community_b"""
+
+TITLE_WORD_TREND_BY_MONTH_SQL = "WITH " + CURRENT_POSTS_SQL + r""",
+t AS (SELECT id, title, CAST(date_trunc('month', created_utc) AS DATE) AS month FROM cur
+      WHERE created_utc IS NOT NULL AND title <> 'None'),
+m AS (SELECT month, count(*) AS n FROM t GROUP BY 1),
+w AS (SELECT DISTINCT id, month, unnest(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+')) AS word FROM t),
+c AS (SELECT month, word, count(*) AS posts, count(*) / any_value(n) AS share FROM w JOIN m USING (month) GROUP BY 1, 2)
+SELECT c.month, c.word, c.posts, c.share, CASE WHEN m.month IS NOT NULL THEN coalesce(e.share, 0.0) END AS previous_share
+FROM c LEFT JOIN m ON m.month = c.month - INTERVAL 1 MONTH
+       LEFT JOIN c e ON e.word = c.word AND e.month = c.month - INTERVAL 1 MONTH"""

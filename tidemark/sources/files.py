@@ -77,15 +77,15 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, widen_integers: bool = True, multiline: bool = True) -> DataFrame:
     """Headed CSV with column types inferred from the content (an extra
     pass over the data); empty fields read as NULL.  ``widen_integers``
     returns every inferred integer column as bigint, so a column's type does
     not depend on the size of the values in one export.  Types come from all
     rows; declare a schema instead when the input is large and its columns
-    are known."""
+    are known.  ``multiline`` is as in ``read_csv``."""
     df = (spark.read.option("header", "true").option("inferSchema", "true")
-          .option("escape", '"').option("multiLine", "true").csv(path))
+          .option("escape", '"').option("multiLine", multiline).csv(path))
     if not widen_integers:
         return df
     narrow = (T.IntegerType, T.ShortType, T.ByteType)
