@@ -3,12 +3,14 @@
 A CGK walk reads a run of words with a pointer that moves on or stays by a
 random bit of the word under it.  Two runs that differ by a few edits fall back
 into step, so their outputs agree in most places: edit distance has become
-Hamming distance.  Sampling a few of those places gives a hash key.
+Hamming distance.  Sampling a few of those places gives a hash key.  Each item has
+as many walks as a simulation needs to find edited copies with the target recall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil
 from typing import NamedTuple
 
@@ -18,64 +20,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import free_name
-from tidemark.llm.words import PUNCTUATION, WHITE, Alphabet, chunks, find_words, mixed
+from tidemark.llm.words import PUNCTUATION, WHITE, Alphabet, Words, chunks, find_words, mixed
 
 ALPHABET = Alphabet(WHITE + PUNCTUATION)
-#: Of any so many words in a row at least one starts a window.
-ANCHOR_SPAN = 6
-SIZES = (8, 16, 32)
-WALKS = 3
-SAMPLES = 4
+#: Shorter items are common speech.
+MIN_WORDS = 5
+#: Longer items are cut into windows of up to so many words, each searched on its own.
+LONGEST_WINDOW = 40
+SAMPLES = 2
+MOST_WALKS = 64
 #: Items that the tasks hold at a time; more items take more passes.
 BLOCK_ITEMS = 20_000
-MIN_WORDS = ANCHOR_SPAN + SIZES[0] - 1
 
 
-def _sampled_steps() -> dict[tuple[int, int], np.ndarray]:
-    """For each walk and window size, the steps whose outputs make the key.
-
-    A walk moves on in every second step, so 1.5 steps a word stay inside the
-    window.  One step from each quarter: steps side by side often see one word."""
-    rng = np.random.default_rng(29)
-    return {(walk, size): np.sort(((np.arange(SAMPLES) + rng.uniform(0.2, 0.8, SAMPLES)) * 1.5 * size / SAMPLES).astype(int))
-            for walk in range(WALKS) for size in SIZES}
-
-
-STEPS = _sampled_steps()
-
-
-def anchors(words: np.ndarray) -> np.ndarray:
-    """Positions of words with the least hash among some ``ANCHOR_SPAN`` in a row.
-
-    They depend on the words around them alone, so a passage has the same ones
-    wherever it stands."""
-    if len(words) < ANCHOR_SPAN:
-        return np.zeros(0, np.int64)
-    order = mixed(words + np.uint64(3))
-    least = np.lib.stride_tricks.sliding_window_view(order, ANCHOR_SPAN).min(axis=1)
-    padded = np.concatenate([np.zeros(ANCHOR_SPAN - 1, np.uint64), least, np.zeros(ANCHOR_SPAN - 1, np.uint64)])
-    return np.flatnonzero(np.lib.stride_tricks.sliding_window_view(padded, ANCHOR_SPAN).max(axis=1) == order)
-
-
-def window_keys(words: np.ndarray, at: np.ndarray, left: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(walk, size, keys) of the windows that start ``at`` the given words.
-
-    ``left`` is the number of words from there to the end of the text; places
-    beyond the window or the text give an empty output."""
-    padded = np.concatenate([words, np.zeros(2 * SIZES[-1] + 1, np.uint64)])
-    for walk in range(WALKS):
-        bits = mixed(padded + np.uint64(walk * 1000 + 7))
-        keys = {size: np.full(len(at), walk * 64 + size, np.uint64) for size in SIZES}
-        moved = np.zeros(len(at), np.int64)
-        for step in range(max(STEPS[walk, size][-1] for size in SIZES) + 1):
-            here = at + moved
-            for size in SIZES:
-                if step in STEPS[walk, size]:
-                    seen = np.where(moved < np.minimum(size, left), padded[here], np.uint64(1))
-                    keys[size] = mixed(keys[size] + seen)
-            moved += ((bits[here] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        for size in SIZES:
-            yield walk, size, keys[size]
+def allowed_edits(words: int, similarity: float) -> int:
+    return int(words * (1 - similarity) + 1e-9)
+
+
+def _steps(walk: int, size: int) -> list[int]:
+    """The steps whose outputs make the key, one from each part of the walk.
+
+    A walk moves on in every second step, so 1.5 steps a word stay inside the window."""
+    place = np.random.default_rng([walk, size]).uniform(0.05, 0.95, SAMPLES)
+    return [int(x) for x in (np.arange(SAMPLES) + place) * 1.5 * size / SAMPLES]
+
+
+def window_keys(words: np.ndarray, at: np.ndarray, size: int, walk: int) -> np.ndarray:
+    """Keys of the windows of ``size`` words that start ``at`` the given words.
+
+    ``words`` must reach ``size`` words beyond the last start."""
+    salt, steps = np.uint64(walk * 1000 + 7), _steps(walk, size)
+    keys = np.full(len(at), walk * 64 + size, np.uint64)
+    here = at.copy()
+    for step in range(steps[-1] + 1):
+        now = words[here]
+        for _ in range(steps.count(step)):
+            keys = mixed(keys + now)
+        here += ((mixed(now + salt) >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+    return keys
+
+
+@lru_cache(maxsize=None)
+def walks_for(size: int, similarity: float, recall: float) -> int:
+    """How many walks find windows with as many edits as ``similarity`` allows with
+    probability ``recall``, by trying them on random windows."""
+    rng, trials = np.random.default_rng(size), 1000
+    room = 2 * size + 2
+    left = rng.integers(1, 1 << 62, (trials, room), dtype=np.uint64)
+    right = left.copy()
+    for row in right:
+        for _ in range(allowed_edits(size, similarity)):
+            place, kind = rng.integers(size), rng.integers(3)
+            if kind == 0:
+                row[place] = rng.integers(1, 1 << 62, dtype=np.uint64)
+            elif kind == 1:
+                row[place + 1:] = row[place:-1].copy()
+                row[place] = rng.integers(1, 1 << 62, dtype=np.uint64)
+            else:
+                row[place:-1] = row[place + 1:].copy()
+    found, at = np.zeros(trials, bool), np.arange(trials) * room
+    for walk in range(MOST_WALKS):
+        found |= window_keys(left.ravel(), at, size, walk) == window_keys(right.ravel(), at, size, walk)
+        if found.mean() >= recall:
+            return walk + 1
+    return MOST_WALKS
 
 
 def edit_distance_within(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +99,11 @@ def edit_distance_within(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndar
     return best.min(axis=1), best.argmin(axis=1)
 
 
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """A hash of each word and the next one."""
+    return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+
+
 class Items(NamedTuple):
     """Benchmark items as word hashes, and the window keys that point to them."""
 
@@ -99,45 +112,76 @@ class Items(NamedTuple):
     keys: np.ndarray  # sorted
     item: np.ndarray  # per key
     offset: np.ndarray  # per key: the window's first word in the item
-    marks: np.ndarray  # which low bits some key has
+    pairs: np.ndarray  # which low bits the hash of some word pair has
+    walks: dict[int, int]  # by window size
+    similarity: float
 
     @classmethod
-    def of(cls, ids: list, texts: list[str]) -> Items:
+    def of(cls, ids: list, texts: list[str], similarity: float = 0.8, recall: float = 0.97) -> Items:
         words = []
         for data, bounds in chunks(pa.array(texts, pa.string()), lower=True):
             found = find_words(data, bounds, ALPHABET)
             words += np.split(found.hashes, found.first[1:-1])
-        keys, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        keep = [i for i, own in enumerate(words) if len(own) >= MIN_WORDS]
+        ids, words = [ids[i] for i in keep], [words[i] for i in keep]
+        windows: dict[int, list[tuple[int, int]]] = {}  # size -> (item, offset)
         for i, own in enumerate(words):
-            at = anchors(own)
-            for _, size, found in window_keys(own, at, len(own) - at):
-                whole = at + size <= len(own)
-                keys.append(found[whole])
-                item.append(np.full(whole.sum(), i))
-                offset.append(at[whole])
+            cuts = np.linspace(0, len(own), ceil(len(own) / LONGEST_WINDOW) + 1).astype(int)
+            for a, b in zip(cuts, cuts[1:]):
+                windows.setdefault(int(b - a), []).append((i, int(a)))
+        first = np.cumsum([0, *map(len, words)])
+        joined = np.concatenate([*words, np.zeros(2 * LONGEST_WINDOW, np.uint64)])
+        walks = {size: walks_for(size, similarity, recall) for size in windows}
+        keys, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size, own in windows.items():
+            i, at = np.array(own).T
+            for walk in range(walks[size]):
+                keys.append(window_keys(joined, first[i] + at, size, walk))
+                item.append(i)
+                offset.append(at)
         keys, item, offset = map(np.concatenate, (keys, item, offset))
         order = np.argsort(keys, kind="stable")
-        marks = np.zeros(1 << (max(len(keys), 2048).bit_length() + 4), bool)
-        marks[(keys & np.uint64(len(marks) - 1)).astype(np.int64)] = True
-        return cls(ids, words, keys[order], item[order], offset[order], marks)
-
-    def search(self, texts: pa.Array, similarity: float) -> Iterator[list[dict]]:
+        pairs = np.zeros(1 << (max(len(joined), 2048).bit_length() + 5), bool)
+        pairs[(word_pairs(joined) & np.uint64(len(pairs) - 1)).astype(np.int64)] = True
+        return cls(ids, words, keys[order], item[order], offset[order], pairs, walks, similarity)
+
+    def starts(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """(size, places) where a window of that size may be an edited item.
+
+        An edit breaks two word pairs at most, so the others of an item must stand
+        there: few places in other texts have as many known pairs."""
+        if len(words.hashes) < 2:
+            return
+        known = np.append(self.pairs[(word_pairs(words.hashes) & np.uint64(len(self.pairs) - 1)).astype(np.int64)], False)
+        count = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
+        sizes, last = sorted(self.walks), len(known)
+        for group in (sizes[k:k + 6] for k in range(0, len(sizes), 6)):
+            need = [size - 1 - 2 * allowed_edits(size, self.similarity) for size in group]
+            reach = [size + allowed_edits(size, self.similarity) for size in group]
+            ends = count[max(reach):]
+            inside = np.concatenate([ends, np.full(last + 1 - len(ends), count[-1], np.int32)])[:last] - count[:-1]
+            some = np.flatnonzero(inside >= min(need))
+            for size, least, far in zip(group, need, reach):
+                yield size, some[count[np.minimum(some + far, last)] - count[some] >= least]
+
+    def search(self, texts: pa.Array) -> Iterator[list[dict]]:
         """The items in each text, with the best similarity and place of each."""
         for data, bounds in chunks(texts, lower=True):
             words = find_words(data, bounds, ALPHABET)
             hits: list[dict] = [{} for _ in range(len(bounds) - 1)]
-            at = anchors(words.hashes)
-            text = np.searchsorted(words.first, at, "right") - 1
-            found = []
-            for _, _, keys in window_keys(words.hashes, at, words.first[text + 1] - at):
-                maybe = np.flatnonzero(self.marks[(keys & np.uint64(len(self.marks) - 1)).astype(np.int64)])
-                low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
-                n = high - low
-                entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                window = np.repeat(maybe, n)
-                found.append(np.stack([self.item[entry], text[window], at[window] - self.offset[entry]]))
+            padded = np.concatenate([words.hashes, np.zeros(2 * LONGEST_WINDOW, np.uint64)])
+            found = [np.zeros((3, 0), np.int64)]
+            for size, at in self.starts(words):
+                text = np.searchsorted(words.first, at, "right") - 1
+                for walk in range(self.walks[size] if len(at) else 0):
+                    keys = window_keys(padded, at, size, walk)
+                    low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+                    n = high - low
+                    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    window = np.repeat(np.arange(len(at)), n)
+                    found.append(np.stack([self.item[entry], text[window], at[window] - self.offset[entry]]))
             for item, own in self._by_item(np.unique(np.concatenate(found, axis=1), axis=1)):
-                for owner, place, score in self._verify(item, own, words, similarity):
+                for owner, place, score in self._verify(item, own, words):
                     if score > hits[owner].get(item, (0, 0))[0]:
                         hits[owner][item] = (score, place)
             yield from ([{"item": self.ids[i], "similarity": s, "first_word": p} for i, (s, p) in sorted(h.items())] for h in hits)
@@ -149,28 +193,27 @@ class Items(NamedTuple):
             for at in range(0, own.shape[1], 4096):
                 yield int(item), own[:, at:at + 4096]
 
-    def _verify(self, item: int, found: np.ndarray, words, similarity: float) -> Iterator[tuple[int, int, float]]:
+    def _verify(self, item: int, found: np.ndarray, words: Words) -> Iterator[tuple[int, int, float]]:
         """Compare the item with the item-sized windows at (text, first word)."""
         own = self.words[item]
-        slack = int(len(own) * (1 - similarity)) + 1
+        slack = allowed_edits(len(own), self.similarity) + 1
         text, start = found
         place = np.arange(-slack, len(own) + slack) + start[:, None]
         inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
         windows = np.where(inside, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], np.uint64(0))
         edits, _ = edit_distance_within(own, windows)
-        score = 1 - edits / len(own)
-        for k in np.flatnonzero(score >= similarity):
-            yield int(text[k]), int(max(0, start[k] - words.first[text[k]])), float(score[k])
+        for k in np.flatnonzero(edits <= allowed_edits(len(own), self.similarity)):
+            yield int(text[k]), int(max(0, start[k] - words.first[text[k]])), float(1 - edits[k] / len(own))
 
 
-def find_items(text: Column, items: Items, similarity: float = 0.8) -> Column:
+def find_items(text: Column, items: Items) -> Column:
     """Array of the benchmark items in a text: (item, similarity, first_word)."""
 
     @F.arrow_udf("array<struct<item:long,similarity:double,first_word:long>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())]))
         for texts in batches:
-            yield pa.array(list(items.search(texts, similarity)), kind)
+            yield pa.array(list(items.search(texts)), kind)
 
     return search(text)
 
@@ -182,10 +225,11 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     An item counts as contained when a run of the document's words turns into it
     with edits of at most ``1 - similarity`` of its words; case and punctuation
-    don't count.  Items of fewer than 13 words are too short to tell a leak from
-    common speech and are left out, as are NULL items.  NULL and empty texts have
-    no leaks.  Tasks hold up to 20,000 items at a time; with more, every document
-    is searched once for each such block.
+    don't count.  Exact copies are always found, copies with as many edits as allowed
+    with a probability of 0.95 or more.  Items of fewer than 5 words are too short to
+    tell a leak from common speech and are left out, as are NULL items.  NULL and
+    empty texts have no leaks.  Tasks hold up to 20,000 items at a time; with more,
+    every document is searched once for each such block.
     """
     leaks = free_name(docs, "leaks")
     wanted = benchmark.filter(F.col(item).isNotNull() & F.col(item_text).isNotNull())
@@ -193,5 +237,5 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     found = []
     for block in range(blocks):
         rows = wanted.filter(F.pmod(F.xxhash64(item), F.lit(blocks)) == block).select(item, item_text).distinct().collect()
-        found.append(find_items(F.col(text), Items.of([r[0] for r in rows], [r[1] for r in rows]), similarity))
+        found.append(find_items(F.col(text), Items.of([r[0] for r in rows], [r[1] for r in rows], similarity)))
     return docs.withColumn(leaks, F.concat(*found) if len(found) > 1 else found[0])
