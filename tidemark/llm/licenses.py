@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,31 +17,95 @@ from tidemark.operators.relational import bounded_broadcast
 
 ALPHABET = Alphabet(WHITE + PUNCTUATION)
 
-#: Public licence notices by SPDX identifier, as headers and licence files carry them.
+
+
+class Template(NamedTuple):
+    """A notice by SPDX identifier.  Close relatives differ in few words, so a text
+    must hold all of ``needs`` and none of ``lacks`` (in :func:`plain` form)."""
+
+    name: str
+    text: str
+    needs: tuple[str, ...] = ()
+    lacks: tuple[str, ...] = ()
+
+
+def _gnu_templates() -> list[Template]:
+    """Title, short notice and header of each GNU licence and version."""
+    found = []
+    for short, kind, dates in (("GPL", "", {"2.0": "June 1991", "3.0": "29 June 2007"}),
+                               ("LGPL", "Lesser ", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+                               ("AGPL", "Affero ", {"3.0": "19 November 2007"})):
+        for version, date in dates.items():
+            number, title = version.removesuffix(".0"), f"GNU {kind}General Public License"
+            needs = (f"{kind.lower()}general public license", f"version {number}")
+            lacks = tuple(k for k in ("lesser", "affero") if k not in kind.lower())
+            only = (f"{short}-{version}-only", f"{short}-{version}-or-later")
+            found += [
+                Template(only[0], f"{title} Version {number}, {date}", needs, (*lacks, "later version")),
+                Template(only[0], f"This work is licensed under the {title}, version {number}.", needs, (*lacks, "later version")),
+                Template(only[1], "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                                  f"{title} as published by the Free Software Foundation, either version {number} of the License, "
+                                  "or (at your option) any later version.", (*needs, "later version"), lacks)]
+    return found
+
+
+def _creative_commons_templates() -> list[Template]:
+    """Long and short notice of each Creative Commons 4.0 licence."""
+    words, found = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}, []
+    for terms in ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")):
+        name = "-".join(("CC-BY", *terms, "4.0"))
+        others = [t for t in words if t not in terms]
+        found += [
+            Template(name, f"This work is licensed under a Creative Commons {'-'.join(('Attribution', *(words[t] for t in terms)))} 4.0 International License.",
+                     ("attribution", "4.0", *(words[t].lower() for t in terms)), tuple(words[t].lower() for t in others)),
+            Template(name, f"Licensed under CC {'-'.join(('BY', *terms))} 4.0.", ("cc by " + "".join(f"{t.lower()} " for t in terms) + "4.0",))]
+    return found
+
+
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+       "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+       "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+       "following disclaimer in the documentation and/or other materials provided with the distribution.")
+
+#: Public licence notices as headers and licence files carry them.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                   "in compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("apache", "2.0")),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                           "in compliance with the License. You may obtain a copy of the License at "
+                           "http://www.apache.org/licenses/LICENSE-2.0", ("apache", "2.0")),
+    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", ("apache", "2.0")),
+    Template("MIT", "Released under the MIT License.", ("mit license",)),
+    Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                    "associated documentation files (the \"Software\"), to deal in the Software without restriction", ("free of charge", "restriction")),
+    Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                    "provided that the above copyright notice and this permission notice appear in all copies.", ("with or without fee", "permission notice")),
+    Template("BSD-2-Clause", BSD, ("source and binary forms", "binary form must reproduce"), ("neither the name",)),
+    Template("BSD-3-Clause", f"{BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                             "products derived from this software without specific prior written permission.",
+             ("source and binary forms", "neither the name"), ("advertising materials",)),
+    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.", ("mozilla public license", "2.0")),
+    Template("MPL-2.0", "Mozilla Public License Version 2.0", ("mozilla public license", "2.0")),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain.", ("unencumbered",)),
+    *_gnu_templates(), *_creative_commons_templates(),
 ]
+
+
+def plain(text: bytes) -> str:
+    """Lower-case words and version numbers parted by single spaces."""
+    words = re.sub(r"[^a-z0-9.]+", " ", text.decode("utf-8", "ignore").lower())
+    return f" {' '.join(re.sub(r'[.](?![0-9])', ' ', words).split())} "
+
+
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].+)?$"
+#: A notice file may hold other things than a licence.
+NOTICE_FILE = r"(?i)^notice([.-].+)?$"
 
 
 class Notices(NamedTuple):
     """Template vectors over their own words, scaled to length 1."""
 
-    names: list[str]
+    templates: list[Template]
     words: np.ndarray  # sorted hashes
     idf: np.ndarray
     vectors: np.ndarray  # word, template
@@ -69,14 +134,21 @@ class Notices(NamedTuple):
             dots = sums_by_text(weight[some, None] * self.vectors[place[some]], first) / np.maximum(length, 1e-9)[:, None]
             owner = np.searchsorted(bounds, parts[:-1], "right") - 1
             for row in np.flatnonzero(dots.max(axis=1, initial=0) > 0.3):
-                if dots[row].max() > cosine[owner[row]]:
-                    template[owner[row]], cosine[owner[row]] = dots[row].argmax(), dots[row].max()
+                if dots[row].max() <= cosine[owner[row]]:
+                    continue
+                part_text = plain(data[parts[row]:parts[row + 1]].tobytes())
+                for k in np.argsort(-dots[row], kind="stable"):
+                    if dots[row, k] <= max(0.3, cosine[owner[row]]):
+                        break
+                    if all(f" {x.strip()} " in part_text for x in self.templates[k].needs) and not any(x in part_text for x in self.templates[k].lacks):
+                        template[owner[row]], cosine[owner[row]] = k, dots[row, k]
+                        break
         return template, cosine
 
 
-def fit_notices(files: DataFrame, text: str = "text", templates: list[tuple[str, str]] = TEMPLATES) -> Notices:
+def fit_notices(files: DataFrame, text: str = "text", templates: list[Template] = TEMPLATES) -> Notices:
     """Weigh the templates' words by their document frequency in all ``files``."""
-    data, bounds = next(chunks(pa.array([t for _, t in templates])))
+    data, bounds = next(chunks(pa.array([t.text for t in templates])))
     found = find_words(data, bounds, ALPHABET)
     words, column = np.unique(found.hashes, return_inverse=True)
 
@@ -97,7 +169,7 @@ def fit_notices(files: DataFrame, text: str = "text", templates: list[tuple[str,
     idf = np.log((total + 1) / (df + 1)) + 1
     vectors = np.zeros((len(words), len(templates)))
     np.add.at(vectors, (column, found.owner()), idf[column])
-    return Notices([n for n, _ in templates], words, idf, vectors / np.linalg.norm(vectors, axis=0), float(np.log(total + 1) + 1))
+    return Notices(templates, words, idf, vectors / np.linalg.norm(vectors, axis=0), float(np.log(total + 1) + 1))
 
 
 def own_license(text: Column, notices: Notices) -> Column:
@@ -105,7 +177,7 @@ def own_license(text: Column, notices: Notices) -> Column:
 
     @F.arrow_udf("struct<license:string,similarity:double>")
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = pa.array(notices.names)
+        names = pa.array([t.name for t in notices.templates])
         for texts in batches:
             found = [notices.best(*c) for c in chunks(texts)]
             template, cosine = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
@@ -119,9 +191,10 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", thre
 
     A file has the licence whose notice in it reaches a cosine of ``threshold``
     (``license_from`` is 'file').  Otherwise it inherits from the nearest folder
-    above it with a licence file (LICENSE, COPYING or NOTICE) that has one;
-    ``license_from`` is then that folder, '' for the top.  Files without either,
-    with a NULL path or text too, have NULLs.  The names get underscores where
+    above it with a licence file (LICENSE or COPYING, or a NOTICE with a licence);
+    ``license_from`` is then that folder, '' for the top.  A licence file of an unknown
+    licence ends the search: the files below it have no licence, but their
+    ``license_from``.  Files without either, with a NULL path or text too, have NULLs.  The names get underscores where
     ``files`` has such columns.
     """
     notices = fit_notices(files, text)
@@ -130,7 +203,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", thre
                .withColumn(own, F.when(F.col(own).similarity >= threshold, F.col(own)))
                .withColumn(folder, F.regexp_replace(F.regexp_extract(path, r"^(.*/)?[^/]*$", 1), "/$", ""))
                .withColumn(name, F.regexp_extract(path, r"([^/]*)$", 1)))
-    holders = (scanned.filter(F.col(name).rlike(LICENSE_FILE) & F.col(own).isNotNull())
+    holders = (scanned.filter(F.col(name).rlike(LICENSE_FILE) & (F.col(own).isNotNull() | ~F.col(name).rlike(NOTICE_FILE)))
                .groupBy(F.col(folder).alias("above")).agg(F.max(F.struct(f"{own}.similarity", f"{own}.license")).alias("best")))
     holders = bounded_broadcast(stored(holders, "licensed-folders"))
     parts = F.split("folder", "/")
