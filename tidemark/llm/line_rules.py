@@ -11,8 +11,8 @@ from tidemark.llm.tables import free_name
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Phrases of notices that sites put on every page; they count only in short lines.
-BOILERPLATE = ("all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|"
-               "enable javascript|sign in|log in|subscribe to our|skip to (main )?content|back to top")
+BOILERPLATE = (r"\b(all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|"
+               r"enable javascript|sign in|log in|subscribe to our|skip to (main )?content|back to top)\b")
 MENU_MARKS = "|<>»›·•→"
 BOILERPLATE_WORDS = 20
 
