@@ -29,6 +29,8 @@ MIN_WORDS = 5
 LONGEST_WINDOW = 40
 SAMPLES = 2
 MOST_WALKS = 64
+#: Few places are walked from, so their arrays are worth more text at a time.
+CHUNK_BYTES = 4 << 20
 #: Items that the tasks hold at a time; more items take more passes.
 BLOCK_ITEMS = 20_000
 
@@ -166,7 +168,7 @@ class Items(NamedTuple):
 
     def search(self, texts: pa.Array) -> Iterator[list[dict]]:
         """The items in each text, with the best similarity and place of each."""
-        for data, bounds in chunks(texts, lower=True):
+        for data, bounds in chunks(texts, CHUNK_BYTES, lower=True):
             words = find_words(data, bounds, ALPHABET)
             hits: list[dict] = [{} for _ in range(len(bounds) - 1)]
             padded = np.concatenate([words.hashes, np.zeros(2 * LONGEST_WINDOW, np.uint64)])
