@@ -48,18 +48,27 @@ def _steps(walk: int, size: int) -> list[int]:
     return [int(x) for x in (np.arange(SAMPLES) + place) * 1.5 * size / SAMPLES]
 
 
+def _step_bits(words: np.ndarray, salt: np.uint64, step: int) -> np.ndarray:
+    """Whether a walk moves on, by word.  Word hashes are random, so one turn of mixing parts the walks."""
+    turned = (words + salt) * np.uint64(0xD6E8FEB86659FD93)
+    turned ^= turned >> np.uint64(32)
+    turned >>= np.uint64(step)
+    turned &= np.uint64(1)
+    return turned.view(np.int64)
+
+
 def window_keys(words: np.ndarray, at: np.ndarray, size: int, walk: int) -> np.ndarray:
     """Keys of the windows of ``size`` words that start ``at`` the given words.
 
     ``words`` must reach ``size`` words beyond the last start."""
-    salt, steps = np.uint64(walk * 1000 + 7), _steps(walk, size)
+    salt, steps = mixed(np.array([walk + 1]))[0], _steps(walk, size)
     keys = np.full(len(at), walk * 64 + size, np.uint64)
     here = at.copy()
     for step in range(steps[-1] + 1):
         now = words[here]
         for _ in range(steps.count(step)):
             keys = mixed(keys + now)
-        here += ((mixed(now + salt) >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+        here += _step_bits(now, salt, step)
     return keys
 
 
@@ -89,17 +98,18 @@ def walks_for(size: int, similarity: float, recall: float) -> int:
     return MOST_WALKS
 
 
-def edit_distance_within(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``windows``, the fewest word edits that turn some run of it
-    into ``item``, and where that run ends."""
-    places = np.arange(windows.shape[1] + 1)
-    best = np.zeros((len(windows), len(places)), np.int64)
-    for i, word in enumerate(item, 1):
+def edit_distance_within(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """For each row, the fewest word edits that turn some run of the window into the item."""
+    places = np.arange(windows.shape[1] + 1, dtype=np.int32)
+    best = np.zeros((len(windows), len(places)), np.int32)
+    for i, words in enumerate(items.T, 1):
         now = best + 1
-        now[:, 1:] = np.minimum(now[:, 1:], best[:, :-1] + (windows != word))
+        np.minimum(now[:, 1:], best[:, :-1] + (windows != words[:, None]), out=now[:, 1:])
         now[:, 0] = i
-        best = np.minimum.accumulate(now - places, axis=1) + places
-    return best.min(axis=1), best.argmin(axis=1)
+        now -= places
+        best = np.minimum.accumulate(now, axis=1, out=now)
+        best += places
+    return best.min(axis=1)
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
@@ -178,35 +188,41 @@ class Items(NamedTuple):
                 text = np.searchsorted(words.first, at, "right") - 1
                 for walk in range(self.walks[size] if len(at) else 0):
                     keys = window_keys(padded, at, size, walk)
-                    low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-                    n = high - low
+                    low = np.searchsorted(self.keys, keys)
+                    known = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == keys)
+                    low = low[known]
+                    n = np.searchsorted(self.keys, keys[known], "right") - low
                     entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    window = np.repeat(np.arange(len(at)), n)
+                    window = np.repeat(known, n)
                     found.append(np.stack([self.item[entry], text[window], at[window] - self.offset[entry]]))
-            for item, own in self._by_item(np.unique(np.concatenate(found, axis=1), axis=1)):
-                for owner, place, score in self._verify(item, own, words):
+            for own in self._by_length(np.unique(np.concatenate(found, axis=1), axis=1)):
+                for item, owner, place, score in self._verify(own, words):
                     if score > hits[owner].get(item, (0, 0))[0]:
                         hits[owner][item] = (score, place)
             yield from ([{"item": self.ids[i], "similarity": s, "first_word": p} for i, (s, p) in sorted(h.items())] for h in hits)
 
-    @staticmethod
-    def _by_item(found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        items, first = np.unique(found[0], return_index=True)
-        for item, own in zip(items, np.split(found[1:], first[1:], axis=1)):
-            for at in range(0, own.shape[1], 4096):
-                yield int(item), own[:, at:at + 4096]
-
-    def _verify(self, item: int, found: np.ndarray, words: Words) -> Iterator[tuple[int, int, float]]:
-        """Compare the item with the item-sized windows at (text, first word)."""
-        own = self.words[item]
-        slack = allowed_edits(len(own), self.similarity) + 1
-        text, start = found
-        place = np.arange(-slack, len(own) + slack) + start[:, None]
+    def _by_length(self, found: np.ndarray) -> Iterator[np.ndarray]:
+        """Parts of the columns (item, text, first word), each of items of one length."""
+        length = np.array([len(x) for x in self.words], np.int64)[found[0]]
+        order = np.argsort(length, kind="stable")
+        lengths, first = np.unique(length[order], return_index=True)
+        for size, own in zip(lengths, np.split(found[:, order], first[1:], axis=1)):
+            most = max(1, (1 << 18) // int(size))
+            for at in range(0, own.shape[1], most):
+                yield own[:, at:at + most]
+
+    def _verify(self, found: np.ndarray, words: Words) -> Iterator[tuple[int, int, int, float]]:
+        """Compare items of one length with the item-sized windows at (text, first word)."""
+        item, text, start = found
+        own = np.stack([self.words[i] for i in item])
+        size = own.shape[1]
+        most = allowed_edits(size, self.similarity)
+        place = np.arange(-most - 1, size + most + 1) + start[:, None]
         inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
         windows = np.where(inside, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], np.uint64(0))
-        edits, _ = edit_distance_within(own, windows)
-        for k in np.flatnonzero(edits <= allowed_edits(len(own), self.similarity)):
-            yield int(text[k]), int(max(0, start[k] - words.first[text[k]])), float(1 - edits[k] / len(own))
+        edits = edit_distance_within(own, windows)
+        for k in np.flatnonzero(edits <= most):
+            yield int(item[k]), int(text[k]), int(max(0, start[k] - words.first[text[k]])), float(1 - edits[k] / size)
 
 
 def find_items(text: Column, items: Items) -> Column:
