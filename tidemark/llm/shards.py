@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import free_name
 
 LEVEL_BITS = 12
+#: Parts get a task each up to this many; with more, a task sorts several.
+MOST_TASKS = 1 << 16
 
 
 def text_bytes(text: Column) -> Column:
@@ -118,8 +120,10 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str
         seen[p // per_shard] = before[-1][1] + n
     start = free_name(docs, "start")
     starts = F.broadcast(spark.createDataFrame(before, "p int, s long").toDF(free_name(docs, "p"), start))  # a row a part
-    within = Window.partitionBy(part).orderBy(order)
-    return (placed.withColumn(slot, F.row_number().over(within) - 1)
+    task, tasks = free_name(docs, "task"), min(shards * per_shard, MOST_TASKS)
+    within = Window.partitionBy(task, part).orderBy(order)
+    dealt = placed.withColumn(task, F.col(part) % tasks).repartitionById(tasks, F.col(task))
+    return (dealt.withColumn(slot, F.row_number().over(within) - 1)
             .join(starts, F.col(part) == F.col(starts.columns[0]))
             .select(*(F.col(f"`{c}`") for c in docs.columns),
                     F.floor(F.col(part) / per_shard).cast("int").alias(shard),
