@@ -24,7 +24,7 @@ CASES = [
         "device_log_range_count", "unified_device_timeline", "device_clock_drift",
         "device_daily_event_counts", "dedup_device_events", "device_event_type_pivot",
         "device_most_common_package", "device_log_error_rate", "device_sessions",
-        "errors_with_last_app_event", "app_usage_time_by_day")
+        "errors_with_last_app_event", "app_usage_time_by_day", "release_health_by_version")
 ] + [
     (posts, n) for n in (
         "clean_raw_posts", "append_manual_posts", "clean_then_dedupe_posts",
@@ -38,7 +38,8 @@ CASES = [
         "report_best_hour", "report_content_performance", "report_monthly_trend",
         "hourly_posting_heatmap", "community_content_score_pivot", "raw_zone_file_audit",
         "superseded_landings", "missing_daily_extracts", "landing_latency_by_community",
-        "score_velocity_by_day", "related_communities_by_authors", "title_word_trend_by_month")
+        "score_velocity_by_day", "related_communities_by_authors", "title_word_trend_by_month",
+        "engagement_cube")
 ] + [
     (storage, n) for n in (
         "posts_quality_report", "build_post_version_history", "compact_raw_zone", "purge_withdrawn_posts",

@@ -216,6 +216,26 @@ def app_usage_time_by_day(spark: SparkSession, data_dir: str, longest_minutes: i
                  F.count_if(F.col("start") >= begins).alias("screen_changes")))
 
 
+def release_health_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app version, the share of its device days on which the device logged an error,
+    to stop a bad release early.
+
+    A device day is a UTC day on which a device sent events; if it reported two versions
+    that day, the day counts for both.  Errors without a readable time count for no day."""
+    device_day = ["registration_id", "day"]
+    used = (events(spark, data_dir).where(F.col("app_version").isNotNull())
+            .select("app_version", "registration_id", F.to_date(epoch_millis_to_utc(F.col("timestamp"))).alias("day")).distinct())
+    failing = (log_lines(spark, data_dir).where(F.col("level") == "ERROR")
+               .select("registration_id", F.to_date(device_log_time(F.col("devicetime"))).alias("day"))
+               .distinct().withColumn("failed", F.lit(1)))
+    by_device = used.join(failing, device_day, "left").groupBy("app_version", "registration_id").agg(
+        F.min("day").alias("first_day"), F.count("*").alias("device_days"), F.count("failed").alias("failing_days"))
+    return (by_device.groupBy("app_version")
+            .agg(F.min("first_day").alias("first_day"), F.count("*").alias("devices"),
+                 F.sum("device_days").alias("device_days"), F.sum("failing_days").alias("failing_days"))
+            .withColumn("failing_share", F.col("failing_days") / F.col("device_days")))
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the device queries, over a view per table.
 
@@ -340,3 +360,12 @@ SELECT registration_id, DATE '1970-01-01' + CAST(day AS INTEGER) AS usage_date,
        count(*) FILTER (WHERE s >= day * 86400000) AS screen_changes
 FROM d GROUP BY 1, 2, 3
 """
+
+RELEASE_HEALTH_BY_VERSION_SQL = f"""
+WITH d AS (SELECT DISTINCT app_version, registration_id, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day
+           FROM device_events WHERE app_version IS NOT NULL),
+f AS (SELECT DISTINCT registration_id, CAST({DEVICE_LOG_TIME_SQL} AS DATE) AS day, true AS failed FROM device_log WHERE level = 'ERROR')
+SELECT app_version, min(day) AS first_day, count(DISTINCT registration_id) AS devices, count(*) AS device_days,
+       count(failed) AS failing_days, count(failed) / count(*) AS failing_share
+FROM d LEFT JOIN f USING (registration_id, day) GROUP BY 1
+"""

@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import epoch_seconds_to_utc, ntz_literal
 from tidemark.operators.cleaning import MISSING_TEXT, clean_posts
-from tidemark.operators.enrichment import SYSTEM_AUTHORS, enrich_posts
+from tidemark.operators.enrichment import (ENGAGEMENT_DECIMALS, SYSTEM_AUTHORS, author_status, content_type, engagement_rate,
+                                           enrich_posts, title_length_category)
 from tidemark.operators.ranking import rank_by_value
 from tidemark.operators.relational import (average_numeric, bounded_broadcast, describe_numbers,
                                            number_within_groups, pick_per_key, pivot_sum, top_n_per_group)
@@ -607,6 +609,39 @@ def title_word_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(follows, F.lag("share").over(earlier)).otherwise(F.col("no_word")).alias("previous_share"))
 
 
+CUBE_DIMENSIONS = ("month", "community", "content_type", "title_length_category")
+
+
+def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post figures for every combination of month, community, content type and title
+    length, with totals, so that dashboards only look rows up.
+
+    A dimension that a row sums over is NULL; ``by_month`` tells a total over months
+    from the posts without a creation time.  ``active_authors`` is exact in every row.
+    Posts are summed by author first, so the 16 groupings work on fewer rows and the
+    distinct authors of a large group are counted by many tasks."""
+    ps, lf = load_posts(spark, data_dir)
+    rate_unit = 10 ** ENGAGEMENT_DECIMALS  # whole numbers have the same sum in any order
+    current = current_posts(ps, lf, ("id", "title", "score", "num_comments", "author", "created_utc", "url", "community"))
+    posts = current.select(
+        F.trunc(F.to_date("created_utc"), "month").alias("month"), "community", content_type(F.col("url")).alias("content_type"),
+        title_length_category(F.length("title")).alias("title_length_category"),
+        F.when(author_status(F.col("author")) == "active", F.col("author")).alias("author"),
+        "score", F.round(engagement_rate(F.col("num_comments"), F.col("score")) * rate_unit).cast("long").alias("rate"))
+    sums = ("posts", "scores", "score_sum", "rates", "rate_sum")
+    by_author = posts.groupBy(*CUBE_DIMENSIONS, "author").agg(
+        F.count("*").alias("posts"), F.count("score").alias("scores"), F.sum("score").alias("score_sum"),
+        F.count("rate").alias("rates"), F.sum("rate").alias("rate_sum"))
+    groupings = [[*chosen, "author"] for n in range(len(CUBE_DIMENSIONS) + 1) for chosen in combinations(CUBE_DIMENSIONS, n)]
+    cells = by_author.groupingSets(groupings, *CUBE_DIMENSIONS, "author").agg(
+        F.grouping_id().alias("grouping"), (F.grouping("month") == 0).alias("by_month"), *(F.sum(c).alias(c) for c in sums))
+    return (cells.groupBy("grouping", "by_month", *CUBE_DIMENSIONS)
+            .agg(F.count("author").alias("active_authors"), *(F.sum(c).alias(c) for c in sums))
+            .select("by_month", *CUBE_DIMENSIONS, "posts", "active_authors",
+                    F.try_divide("score_sum", "scores").alias("avg_score"),
+                    F.try_divide("rate_sum", F.col("rates") * rate_unit).alias("avg_engagement_rate")))
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB) for the post queries, over a view per table.
 # Shared pieces: the raw zone, the clean projection and the enrichment rules.
@@ -969,3 +1004,11 @@ c AS (SELECT month, word, count(*) AS posts, count(*) / any_value(n) AS share FR
 SELECT c.month, c.word, c.posts, c.share, CASE WHEN m.month IS NOT NULL THEN coalesce(e.share, 0.0) END AS previous_share
 FROM c LEFT JOIN m ON m.month = c.month - INTERVAL 1 MONTH
        LEFT JOIN c e ON e.word = c.word AND e.month = c.month - INTERVAL 1 MONTH"""
+
+ENGAGEMENT_CUBE_SQL = "WITH " + CURRENT_POSTS_SQL + ",\nzclean AS (SELECT * FROM cur),\nenriched AS (" + _ENRICHED_SELECT + """),
+p AS (SELECT *, CAST(date_trunc('month', created_utc) AS DATE) AS month FROM enriched)
+SELECT grouping(month) = 0 AS by_month, month, community, content_type, title_length_category, count(*) AS posts,
+       count(DISTINCT author) FILTER (WHERE author_status = 'active') AS active_authors,
+       avg(score) AS avg_score,
+       sum(CAST(round(engagement_rate * 10000) AS BIGINT)) / (count(engagement_rate) * 10000) AS avg_engagement_rate
+FROM p GROUP BY CUBE (month, community, content_type, title_length_category)"""
