@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import has_word, nth_part, split_keep_empty
+from tidemark.operators.components import connected_groups
 from tidemark.operators.relational import pick_per_key
 from tidemark.sources.files import read_csv_inferred
 from tidemark.sources.tables import read_table
@@ -140,6 +141,39 @@ def customer_dedup_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("customer_id", *values, "copies", "email_variants")
 
 
+def phone_number(phone: Column) -> Column:
+    """The digits of a phone number, without extension and country code +1."""
+    marked = F.regexp_replace(F.regexp_replace(phone, "[xX](?s:.*)", ""), "[^0-9+]", "")
+    return F.regexp_replace(F.regexp_replace(marked, r"^\+1", ""), "[^0-9]", "")
+
+
+def resolve_identities(records: DataFrame) -> DataFrame:
+    """Which of the ``records`` belong to one person.
+
+    Records that share an id, an email address or a phone number are one person,
+    through any chain of such records.  NULL and empty values link nothing.  Every
+    record is linked with the first record of each value that it holds, so a value
+    in very many records gives one link for each of them, not one for each pair.
+    """
+    value = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+    values = records.select("customer_index", F.inline(F.array(
+        value("id", F.col("customer_id")), value("email", F.lower(F.trim("email"))),
+        value("phone", phone_number(F.col("phone_1"))), value("phone", phone_number(F.col("phone_2"))))))
+    values = values.where("text != ''").repartition("kind", "text")
+    first = values.groupBy("kind", "text").agg(F.min("customer_index").alias("a"), F.max("customer_index").alias("last")).where("a != last")
+    links = values.join(first, ["kind", "text"]).where("a != customer_index").select("a", F.col("customer_index").alias("b"))
+    groups = connected_groups(links).toDF("customer_index", "person_index")
+    placed = (records.select("customer_index").join(groups, "customer_index", "left")
+              .select("customer_index", F.coalesce("person_index", "customer_index").alias("person_index")))
+    return placed.join(placed.groupBy("person_index").agg(F.count("*").alias("records")), "person_index").select(
+        "customer_index", "person_index", "records")
+
+
+def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every customer record and the number of that person's records."""
+    return resolve_identities(customers(spark, data_dir))
+
+
 def customer_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per country and subscription year."""
     c = customers(spark, data_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import history, jobs, maintenance
 from tidemark.plans.devices import DEVICE_LOG_TIME_SQL, log_lines
 from tidemark.plans.posts import CURRENT_POSTS_SQL, ENRICHED_ROWS_SQL, clean_rows, enriched_rows, load_posts, raw_zone_rows
+from tidemark.plans.refresh import refresh_enriched
 from tidemark.schemas import CLEAN_POST_ROW_DDL
 from tidemark.session import work_dir
 from tidemark.sources.files import read_csv, read_orc, write_csv, write_orc
@@ -57,6 +58,16 @@ def restate_month_partition(spark: SparkSession, data_dir: str, year: int = 2024
     return jobs.restate_month(spark, raw_zone_rows(ps, lf), path, year, month)
 
 
+def refresh_changed_months(spark: SparkSession, data_dir: str,
+                           as_of: dt.datetime = dt.datetime(2024, 12, 1, 4, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Build the enriched table from what had landed by ``as_of``, then bring it up to
+    date with all later landings; returns what changed in each month."""
+    path = work_dir(spark, "enriched")
+    ps, lf = load_posts(spark, data_dir)
+    jobs.enrich_raw_zone(spark, raw_zone_rows(ps, lf.where(F.col("landed_at") <= F.lit(as_of))), path)
+    return refresh_enriched(spark, raw_zone_rows(ps, lf), path)
+
+
 def register_posts_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched folder exposed as the catalog table ``posts_enriched``."""
     path = work_dir(spark, "enriched")
