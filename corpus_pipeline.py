@@ -15,7 +15,8 @@ from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.quality_model import fit_quality
 from tidemark.llm.queries import KEEP_SCORE, SHARDS
 from tidemark.llm.shards import shard_by_bytes
-from tidemark.llm.tables import free_name, read_documents, stored
+from tidemark.llm.tables import free_name, read_documents
+from tidemark.sources.tables import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

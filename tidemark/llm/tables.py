@@ -4,24 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import work_dir
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` to the shared working folder and read it back.
-
-    Later steps then start from files that every executor sees, so a lost
-    executor costs only its running tasks.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
