@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import components
 from tidemark.plans import customers, jobs
 from tidemark.plans.posts import enriched_rows, load_posts, raw_zone_rows
 from tidemark.plans.refresh import COMPARED, refresh_enriched
@@ -89,3 +90,13 @@ def test_identities_chain_and_ignore_empty_values(spark):
     assert found == {**{i: (0, 40) for i in range(40)}, 50: (50, 2), 51: (50, 2), 52: (52, 1), 53: (53, 1)}
     assert found == persons(records.collect())
     assert customers.resolve_identities(records.limit(0)).count() == 0
+
+
+def test_identities_stay_off_the_driver(spark, monkeypatch):
+    """No step broadcasts, also where the tables are small: with more records, each round would send them all to the driver."""
+    plans, stored = [], components.stored
+    explain = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(components, "stored", lambda df, purpose: explain(df) or stored(df, purpose))
+    rows = [(i, f"id{i // 2}", f"m{i // 3}@x.org", None, None) for i in range(30)]
+    explain(customers.resolve_identities(spark.createDataFrame(rows, "customer_index long, customer_id string, email string, phone_1 string, phone_2 string")))
+    assert len(plans) > 3 and any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

@@ -154,6 +154,7 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     through any chain of such records.  NULL and empty values link nothing.  Every
     record is linked with the first record of each value that it holds, so a value
     in very many records gives one link for each of them, not one for each pair.
+    Every table here has a row for each record or value, so none is broadcast.
     """
     value = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("text"))
     values = records.select("customer_index", F.inline(F.array(
@@ -161,11 +162,12 @@ def resolve_identities(records: DataFrame) -> DataFrame:
         value("phone", phone_number(F.col("phone_1"))), value("phone", phone_number(F.col("phone_2"))))))
     values = values.where("text != ''").repartition("kind", "text")
     first = values.groupBy("kind", "text").agg(F.min("customer_index").alias("a"), F.max("customer_index").alias("last")).where("a != last")
-    links = values.join(first, ["kind", "text"]).where("a != customer_index").select("a", F.col("customer_index").alias("b"))
+    links = values.join(first.hint("merge"), ["kind", "text"]).where("a != customer_index").select("a", F.col("customer_index").alias("b"))
     groups = connected_groups(links).toDF("customer_index", "person_index")
-    placed = (records.select("customer_index").join(groups, "customer_index", "left")
+    placed = (records.select("customer_index").join(groups.hint("merge"), "customer_index", "left")
               .select("customer_index", F.coalesce("person_index", "customer_index").alias("person_index")))
-    return placed.join(placed.groupBy("person_index").agg(F.count("*").alias("records")), "person_index").select(
+    sizes = placed.groupBy("person_index").agg(F.count("*").alias("records"))
+    return placed.join(sizes.hint("merge"), "person_index").select(
         "customer_index", "person_index", "records")
 
 
