@@ -3,6 +3,7 @@ ids and labels are invented for the tests."""
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -19,10 +20,12 @@ from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.line_rules import clean_lines, text_measures
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import (
-    drop_near_duplicates, frequent_shingles, group_near_duplicates, shingle_weights, similar_pairs, weighted_jaccard)
-from tidemark.llm.quality_model import fit_quality
+    SKETCH_BYTES, Weights, band_keys, drop_near_duplicates, frequent_shingles, group_near_duplicates, shingle_weights, similar_pairs,
+    weighted_jaccard)
+from tidemark.llm.quality_model import BUCKETS, DIMS, fit_quality, pooled
 from tidemark.llm.shards import shard_by_bytes
 from tidemark.llm.token_counts import token_count
+from tidemark.llm.words import chunks
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, source string, score double, shard int"
@@ -174,6 +177,24 @@ def test_quality_model_tells_held_out_noise_from_prose(spark, docs):
     assert fit_quality(docs, table.limit(0)).temperature == 1.0
 
 
+def test_texts_take_little_memory_beside_their_own():
+    texts = pa.array([" ".join(row) for row in np.random.default_rng(1).choice(WORDS, (1000, 300))])
+    vectors, weights = np.ones((BUCKETS, DIMS), np.float32), Weights(np.zeros(0, np.uint64), np.zeros(0))
+    for work in (lambda: pooled(texts, vectors), lambda: [band_keys(*c, weights) for c in chunks(texts, SKETCH_BYTES, lower=True)]):
+        work()  # tables that are made once
+        tracemalloc.start()
+        work()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 32e6
+
+
+def test_lower_case_chunks_hold_every_text():
+    texts = pa.array(["skipped", "ÀB c", None, "", "İX" * 9, "Z"]).slice(1)
+    found = [bytes(data[a:b]).decode() for data, bounds in chunks(texts, 8, lower=True) for a, b in zip(bounds, bounds[1:])]
+    assert found == ["àb c", "", "", "ix" * 9, "z"]
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark, docs, empty):
     line = prose(30)
     rows = [(1, f"{line}\n{prose(20)}"), (2, f"{prose(20)}\n{line.upper()} 12"), (3, f"Yes.\n{line}"), (4, "Yes.")]
